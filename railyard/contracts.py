@@ -122,5 +122,5 @@ TOPIC_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()),
     T.StructField("partition", T.IntegerType()),
     T.StructField("offset", T.LongType()),
-    T.StructField("timestamp", T.TimestampType()),
+    T.StructField("timestamp", T.TimestampNTZType()),
 ])

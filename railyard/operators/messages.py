@@ -44,19 +44,15 @@ def distinct_positions(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(POSITION)
 
 
-def _byte_columns(out: DataFrame, v: Column, p: Column, n: Column) -> DataFrame:
-    """Add ``_dec_b0`` .. ``_dec_b4``: the bytes at ``p`` onwards, null past the end.
+def _varint_columns(out: DataFrame, v: Column, p: Column, n: Column) -> DataFrame:
+    """Add ``_dec_cnt`` and ``_dec_z``: byte count and value of the varint at ``p``.
 
-    Each byte is its own column so that the varint expressions built on them
-    refer to it by name instead of repeating the extraction.
+    The window and the count are columns of their own so later expressions
+    refer to them by name instead of repeating the extraction.
     """
-    return out.withColumns({
-        f"_dec_b{k}": B.byte_at(v, p + k, n) for k in range(B.MAX_VARINT_BYTES)
-    })
-
-
-def _bytes() -> list[Column]:
-    return [F.col(f"_dec_b{k}") for k in range(B.MAX_VARINT_BYTES)]
+    out = out.withColumn("_dec_w", B.varint_window(v, p, n))
+    out = out.withColumn("_dec_cnt", B.varint_count(F.col("_dec_w")))
+    return out.withColumn("_dec_z", B.varint_value(F.col("_dec_w"), F.col("_dec_cnt")))
 
 
 def decode_values(df: DataFrame, contract: Contract, schema_id: int,
@@ -83,10 +79,10 @@ def decode_values(df: DataFrame, contract: Contract, schema_id: int,
     for f in contract.fields:
         present = F.lit(True)
         if f.nullable:
-            out = _byte_columns(out, v, p, n)
-            cnt = B.varint_count(_bytes())
-            branch = B.unzigzag(B.varint_value(_bytes()))
-            good = ok & cnt.isNotNull() & branch.isin(0, 1)
+            out = _varint_columns(out, v, p, n)
+            cnt = F.col("_dec_cnt")
+            branch = B.unzigzag(F.col("_dec_z"))
+            good = ok & cnt.isNotNull() & (p + cnt - 1 <= n) & branch.isin(0, 1)
             out = out.withColumns({
                 "_dec_ok": F.coalesce(good, F.lit(False)),
                 "_dec_branch": branch,
@@ -94,10 +90,10 @@ def decode_values(df: DataFrame, contract: Contract, schema_id: int,
             })
             present = F.col("_dec_branch") == 1
         if f.kind == "string":
-            out = _byte_columns(out, v, p, n)
+            out = _varint_columns(out, v, p, n)
             out = out.withColumns({
-                "_dec_size": B.unzigzag(B.varint_value(_bytes())),
-                "_dec_start": p + B.varint_count(_bytes()),
+                "_dec_size": B.unzigzag(F.col("_dec_z")),
+                "_dec_start": p + F.col("_dec_cnt"),
             })
             size, start = F.col("_dec_size"), F.col("_dec_start")
             good = F.coalesce(start.isNotNull() & (size >= 0) & (start + size - 1 <= n), F.lit(False))
@@ -120,10 +116,10 @@ def decode_values(df: DataFrame, contract: Contract, schema_id: int,
                 "_dec_pos": F.when(take, p + width).when(present, n + 1).otherwise(p),
             })
         elif f.kind == "int":
-            out = _byte_columns(out, v, p, n)
-            cnt = B.varint_count(_bytes())
-            z = B.varint_value(_bytes())
-            good = F.coalesce(ok & cnt.isNotNull() & (z < F.lit(1 << 32)), F.lit(False))
+            out = _varint_columns(out, v, p, n)
+            cnt, z = F.col("_dec_cnt"), F.col("_dec_z")
+            good = F.coalesce(ok & cnt.isNotNull() & (p + cnt - 1 <= n) & (z < F.lit(1 << 32)),
+                              F.lit(False))
             take = present & good
             out = out.withColumns({
                 f.name: F.when(take, B.unzigzag(z)).cast("int"),
