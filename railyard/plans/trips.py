@@ -180,3 +180,40 @@ def partition_trips_by_vehicle(trips: DataFrame, partitions: int = PARTITIONS) -
 
 def vehicle_partitions(spark: SparkSession, tables: str) -> DataFrame:
     return partition_trips_by_vehicle(stored_trips(spark, tables))
+
+
+# -------------------------------------------------------------- streaming
+
+def trips_from_topic(spark: SparkSession, tables: str) -> DataFrame:
+    """Raw trip rows published to a fresh trip topic, then consumed as a stream into a collection."""
+    from railyard.streaming import trips as S
+    from railyard.streaming.runner import run_to_end
+    root = work_dir(spark, "trip-topic-ingest")
+    publish_trip_rows(raw_trip_rows(spark, tables), f"{root}/topic", f"{root}/publish-rejects", "0")
+    run_to_end(S.start_trip_ingest(spark, f"{root}/topic", f"{root}/trips", f"{root}/rejects",
+                                   f"{root}/checkpoint"))
+    return S.trip_collection(spark, f"{root}/trips")
+
+
+def _streamed_ranking(spark: SparkSession, tables: str, kind: str) -> DataFrame:
+    from railyard.streaming import rankings as R
+    from railyard.streaming.runner import run_to_end
+    root = work_dir(spark, f"{kind}-stream")
+    run_to_end(R.start_totals(spark, kind, f"{tables}/trip_store.parquet", f"{root}/totals",
+                              f"{root}/checkpoint"))
+    return R.current_ranking(spark, kind, f"{root}/totals")
+
+
+def supplier_ranking_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """Supplier ranking kept by a checkpointed streaming aggregation over the stored trips."""
+    return _streamed_ranking(spark, tables, "suppliers")
+
+
+def route_delay_ranking_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """Route delay ranking kept by a checkpointed streaming aggregation over the stored trips."""
+    return _streamed_ranking(spark, tables, "routes")
+
+
+def fleet_summary_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """Market-type distance summary kept by a checkpointed streaming aggregation."""
+    return _streamed_ranking(spark, tables, "fleet")

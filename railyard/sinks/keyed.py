@@ -1,0 +1,70 @@
+"""A keyed table on plain files: per-batch winners, resolved on read, compacted into versions.
+
+Layout under the table folder::
+
+    deltas/batch_id=N/     winners of micro-batch N (one row per key, with _seq)
+    versions/version=N/    a compacted table covering every delta up to batch N
+
+A micro-batch only writes its own delta folder (replaced if the batch is
+retried), so a merge never rewrites the table.  Readers resolve the newest
+version plus later deltas, keeping the row with the greatest ``_seq`` per
+key; compaction writes that result as a new version beside the old one,
+never over a version that may be in use.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from railyard.operators.upsert import SEQ, latest_rows
+from railyard.sinks.files import write_batch
+from railyard.sources.files import path_exists
+
+
+def write_delta(winners: DataFrame, table: str, batch_id: int) -> None:
+    write_batch(winners, f"{table}/deltas", batch_id)
+
+
+def _newest_version(spark: SparkSession, table: str) -> int | None:
+    folder = f"{table}/versions"
+    if not path_exists(spark, folder):
+        return None
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    for st in fs.listStatus(path):
+        name = st.getPath().getName()
+        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            found.append(int(name.split("=", 1)[1]))
+    return max(found) if found else None
+
+
+def resolve(spark: SparkSession, table: str, keys: list[str], values: list[str]) -> DataFrame:
+    """The current table: newest version plus later deltas, last ``_seq`` wins per key."""
+    version = _newest_version(spark, table)
+    parts = []
+    if version is not None:
+        parts.append(spark.read.parquet(f"{table}/versions/version={version}").select(*keys, SEQ, *values))
+    if path_exists(spark, f"{table}/deltas"):
+        deltas = spark.read.parquet(f"{table}/deltas")
+        if version is not None:
+            deltas = deltas.where(F.col("batch_id") > version)
+        parts.append(deltas.select(*keys, SEQ, *values))
+    if not parts:
+        raise FileNotFoundError(f"{table} has no data yet")
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    return latest_rows(rows, keys, None, values)
+
+
+def compact(spark: SparkSession, table: str, keys: list[str], values: list[str]) -> str:
+    """Write the resolved table as a new version; returns its folder."""
+    deltas = spark.read.parquet(f"{table}/deltas")
+    upto = deltas.agg(F.max("batch_id")).first()[0]
+    target = f"{table}/versions/version={upto}"
+    if not path_exists(spark, f"{target}/_SUCCESS"):
+        resolve(spark, table, keys, values).write.mode("overwrite").parquet(target)
+    return target
