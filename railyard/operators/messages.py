@@ -10,6 +10,41 @@ from railyard.functions import binary as B
 from railyard.functions.ids import key_partition
 
 POSITION = ["topic", "partition", "offset"]
+# Generated-code budget per fused stage, in rough units of one string
+# field; see codegen_barrier.
+STAGE_BUDGET = 4
+FIELD_WEIGHT = {"string": 1, "int": 1, "double": 2, "float": 2}
+
+
+def _weight(f) -> int:
+    return FIELD_WEIGHT[f.kind] + (1 if f.nullable else 0)
+
+
+def _stages(fields) -> list[list]:
+    """Split fields into consecutive groups whose weights fit the stage budget."""
+    groups, current, used = [], [], 0
+    for f in fields:
+        w = _weight(f)
+        if current and used + w > STAGE_BUDGET:
+            groups.append(current)
+            current, used = [], 0
+        current.append(f)
+        used += w
+    if current:
+        groups.append(current)
+    return groups
+
+
+def codegen_barrier(df: DataFrame) -> DataFrame:
+    """End the current whole-stage generated function without moving any data.
+
+    A wide record decoded or encoded in one fused stage yields a Java method
+    beyond the JVM's 64 KB limit, and Spark then falls back to slow
+    interpreted execution.  ``coalesce`` to a count no smaller than the
+    current one keeps every partition as it is (no shuffle) but is not fused
+    with its neighbours, so each chunk of fields compiles on its own.
+    """
+    return df.coalesce(1 << 30)
 
 
 def message_key(*cols: Column) -> Column:
@@ -24,10 +59,22 @@ def encode_messages(df: DataFrame, contract: Contract, schema_id: int, key: Colu
     The partition is the unsigned CRC-32 of the UTF-8 key modulo the partition
     count, so every message of one key lands in one partition.
     """
-    return df.withColumns({
-        "key": key,
-        "value": B.frame(schema_id, B.encode_record(contract)),
-    }).withColumn("partition", key_partition(F.col("key"), partitions))
+    chunks = _stages(contract.fields)
+    out = df
+    bits = {}
+    for f in contract.fields:
+        if f.kind in ("double", "float"):
+            out = B.with_ieee_bits(out, F.col(f.name), f"_enc_bits_{f.name}", f.kind)
+            bits[f.name] = F.col(f"_enc_bits_{f.name}")
+    out = codegen_barrier(out)
+    for i, chunk in enumerate(chunks):
+        if i:
+            out = codegen_barrier(out)
+        out = out.withColumn(f"_enc_{i}", B.encode_record(Contract(contract.name, tuple(chunk)), bits=bits))
+    body = F.concat(*[F.col(f"_enc_{i}") for i in range(len(chunks))])
+    out = out.withColumns({"key": key, "value": B.frame(schema_id, body)})
+    return out.withColumn("partition", key_partition(F.col("key"), partitions)).drop(
+        *[f"_enc_{i}" for i in range(len(chunks))], *[f"_enc_bits_{n}" for n in bits])
 
 
 def is_empty_value(value: Column) -> Column:
@@ -76,7 +123,10 @@ def decode_values(df: DataFrame, contract: Contract, schema_id: int,
         "_dec_ok": F.coalesce(v.substr(1, 5) == F.lit(bytearray(header)), F.lit(False)),
         "_dec_pos": F.lit(6).cast("long"),
     })
+    firsts = {id(g[0]) for g in _stages(contract.fields)[1:]}
     for f in contract.fields:
+        if id(f) in firsts:
+            out = codegen_barrier(out)
         present = F.lit(True)
         if f.nullable:
             out = _varint_columns(out, v, p, n)
@@ -108,7 +158,8 @@ def decode_values(df: DataFrame, contract: Contract, schema_id: int,
         elif f.kind in ("double", "float"):
             width = 8 if f.kind == "double" else 4
             take = present & ok & (p + width - 1 <= n)
-            h = B.fixed_hex_be(v, F.least(p, n + 1), width)
+            out = out.withColumn("_dec_hex", F.when(take, B.fixed_hex_be(v, F.least(p, n + 1), width)))
+            h = F.col("_dec_hex")
             num = B.double_from_hex(h) if width == 8 else B.float_from_hex(h)
             out = out.withColumns({
                 f.name: F.when(take, num),
