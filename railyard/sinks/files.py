@@ -13,9 +13,15 @@ from railyard.sources.files import path_exists
 
 
 def write_batch(df: DataFrame, folder: str, batch_id: int | str, fmt: str = "parquet") -> str:
-    """Write ``df`` to ``folder/batch_id=<batch_id>``, replacing that batch's earlier attempt."""
+    """Write ``df`` to ``folder/batch_id=<batch_id>`` once.
+
+    A batch's rows are fixed by its input (the same offsets or the same
+    files), so a folder that already committed is kept as it is; an attempt
+    that died before committing is replaced.
+    """
     target = f"{folder}/batch_id={batch_id}"
-    df.write.mode("overwrite").format(fmt).save(target)
+    if not is_committed(df.sparkSession, target):
+        df.write.mode("overwrite").format(fmt).save(target)
     return target
 
 

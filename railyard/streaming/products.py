@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from railyard.contracts import PRODUCT, PRODUCT_SCHEMA_ID
 from railyard.operators.messages import POSITION, decode_values, distinct_positions, drop_empty
 from railyard.operators.products import PRODUCT_FIELDS, transform_products
-from railyard.sinks.files import write_batch
+from railyard.sinks.files import is_committed, write_batch
 from railyard.sources.topics import topic_stream
 from railyard.streaming.runner import start
 
@@ -32,7 +32,9 @@ def transform_product_batch(batch: DataFrame, batch_id: int, out: str, rejects:
     dec = decode_product_messages(batch, schema_id).persist()
     try:
         rows = transform_products(dec.where(F.col("decoded")).select(*PRODUCT_FIELDS))
-        rows.write.mode("overwrite").option("ignoreNullFields", "false").json(f"{out}/batch_id={batch_id}")
+        target = f"{out}/batch_id={batch_id}"
+        if not is_committed(batch.sparkSession, target):
+            rows.write.mode("overwrite").option("ignoreNullFields", "false").json(target)
         write_batch(dec.where(~F.col("decoded")).select(*POSITION, F.lit("malformed").alias("reason")),
                     rejects, batch_id)
     finally:
