@@ -91,15 +91,18 @@ def distinct_positions(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(POSITION)
 
 
-def _varint_columns(out: DataFrame, v: Column, p: Column, n: Column) -> DataFrame:
-    """Add ``_dec_cnt`` and ``_dec_z``: byte count and value of the varint at ``p``.
+def _varint_steps(steps: list, v: Column, p: Column, n: Column) -> None:
+    """Steps adding ``_dec_cnt`` and ``_dec_z``: byte count and value of the varint at ``p``.
 
     The window and the count are columns of their own so later expressions
     refer to them by name instead of repeating the extraction.
     """
-    out = out.withColumn("_dec_w", B.varint_window(v, p, n))
-    out = out.withColumn("_dec_cnt", B.varint_count(F.col("_dec_w")))
-    return out.withColumn("_dec_z", B.varint_value(F.col("_dec_w"), F.col("_dec_cnt")))
+    steps.append({"_dec_w": B.varint_window(v, p, n)})
+    steps.append({"_dec_cnt": B.varint_count(F.col("_dec_w"))})
+    steps.append({"_dec_z": B.varint_value(F.col("_dec_w"), F.col("_dec_cnt"))})
+
+
+_PROGRAMS: dict = {}
 
 
 def decode_values(df: DataFrame, contract: Contract, schema_id: int,
@@ -110,82 +113,124 @@ def decode_values(df: DataFrame, contract: Contract, schema_id: int,
     the frame starts with byte 0 and the schema id, every field decodes
     (in-range varints, lengths inside the value, valid UTF-8, a union branch
     of 0 or 1) and no bytes are left over.  Fields of undecodable values are
-    null.  The read position is carried from field to field as a column, so
-    the decoder is a chain of small projections with no per-row Python.
+    null.
+
+    A first chain of small projections walks the value field by field and
+    records only where each field starts and how long it is (a length of -1
+    marks a null union branch), so each step copies a few longs.  The field
+    values are then cut out of the value in a few wide projections.  No
+    per-row Python is involved.
     """
+    key = (id(df.sparkSession.sparkContext), contract, schema_id, value, decoded)
+    if key not in _PROGRAMS:
+        _PROGRAMS[key] = _decode_program(contract, schema_id, value, decoded)
+    out = df
+    for step in _PROGRAMS[key]:
+        out = codegen_barrier(out) if step is None else out.withColumns(step)
+    return out.drop(*[c for c in out.columns if c.startswith("_dec_")])
+
+
+def _decode_program(contract: Contract, schema_id: int, value: str, decoded: str) -> list:
+    """The decoder as a list of projections (dicts of new columns); None marks a stage barrier.
+
+    The columns refer to each other by name only, so one program serves every
+    DataFrame decoded with the same contract.
+    """
+    steps: list = []
     v = F.col(value)
     n = F.col("_dec_len")
     p = F.col("_dec_pos")
     ok = F.col("_dec_ok")
     header = B.frame_header(schema_id)
-    out = df.withColumns({
+    steps.append({
         "_dec_len": F.coalesce(F.octet_length(v).cast("long"), F.lit(0).cast("long")),
         "_dec_ok": F.coalesce(v.substr(1, 5) == F.lit(bytearray(header)), F.lit(False)),
         "_dec_pos": F.lit(6).cast("long"),
     })
     firsts = {id(g[0]) for g in _stages(contract.fields)[1:]}
-    for f in contract.fields:
+    for i, f in enumerate(contract.fields):
         if id(f) in firsts:
-            out = codegen_barrier(out)
+            steps.append(None)
+        start, size = f"_dec_s{i}", f"_dec_l{i}"
         present = F.lit(True)
         if f.nullable:
-            out = _varint_columns(out, v, p, n)
-            cnt = F.col("_dec_cnt")
-            branch = B.unzigzag(F.col("_dec_z"))
-            good = ok & cnt.isNotNull() & (p + cnt - 1 <= n) & branch.isin(0, 1)
-            out = out.withColumns({
-                "_dec_ok": F.coalesce(good, F.lit(False)),
-                "_dec_branch": branch,
+            _varint_steps(steps, v, p, n)
+            cnt, branch = F.col("_dec_cnt"), B.unzigzag(F.col("_dec_z"))
+            good = F.coalesce(ok & cnt.isNotNull() & (p + cnt - 1 <= n) & branch.isin(0, 1), F.lit(False))
+            steps.append({
+                "_dec_ok": good,
+                "_dec_present": F.coalesce(branch == 1, F.lit(False)),
                 "_dec_pos": F.when(good, p + cnt).otherwise(n + 1),
             })
-            present = F.col("_dec_branch") == 1
+            present = F.col("_dec_present")
         if f.kind == "string":
-            out = _varint_columns(out, v, p, n)
-            out = out.withColumns({
-                "_dec_size": B.unzigzag(F.col("_dec_z")),
-                "_dec_start": p + F.col("_dec_cnt"),
-            })
-            size, start = F.col("_dec_size"), F.col("_dec_start")
-            good = F.coalesce(start.isNotNull() & (size >= 0) & (start + size - 1 <= n), F.lit(False))
+            _varint_steps(steps, v, p, n)
+            cnt, length = F.col("_dec_cnt"), B.unzigzag(F.col("_dec_z"))
+            begin = p + cnt
+            good = F.coalesce(cnt.isNotNull() & (length >= 0) & (begin + length - 1 <= n), F.lit(False))
             take = present & ok & good
-            text = F.when(take, v.substr(start.cast("int"), size.cast("int")).cast("string"))
-            valid = F.coalesce(F.is_valid_utf8(text), F.lit(False))
-            out = out.withColumns({
-                f.name: text,
-                "_dec_ok": F.when(present, ok & good & valid).otherwise(ok),
-                "_dec_pos": F.when(take, start + size).when(present, n + 1).otherwise(p),
+            steps.append({
+                start: F.when(take, begin),
+                size: F.when(take, length).otherwise(F.lit(-1).cast("long")),
+                "_dec_ok": F.when(present, ok & good).otherwise(ok),
+                "_dec_pos": F.when(take, begin + length).when(present, n + 1).otherwise(p),
             })
         elif f.kind in ("double", "float"):
             width = 8 if f.kind == "double" else 4
             take = present & ok & (p + width - 1 <= n)
-            out = out.withColumn("_dec_hex", F.when(take, B.fixed_hex_be(v, F.least(p, n + 1), width)))
-            h = F.col("_dec_hex")
-            num = B.double_from_hex(h) if width == 8 else B.float_from_hex(h)
-            out = out.withColumns({
-                f.name: F.when(take, num),
+            steps.append({
+                start: F.when(take, p),
+                size: F.when(take, F.lit(width).cast("long")).otherwise(F.lit(-1).cast("long")),
                 "_dec_ok": F.when(present, take).otherwise(ok),
                 "_dec_pos": F.when(take, p + width).when(present, n + 1).otherwise(p),
             })
         elif f.kind == "int":
-            out = _varint_columns(out, v, p, n)
+            _varint_steps(steps, v, p, n)
             cnt, z = F.col("_dec_cnt"), F.col("_dec_z")
-            good = F.coalesce(ok & cnt.isNotNull() & (p + cnt - 1 <= n) & (z < F.lit(1 << 32)),
-                              F.lit(False))
+            good = F.coalesce(ok & cnt.isNotNull() & (p + cnt - 1 <= n) & (z < F.lit(1 << 32)), F.lit(False))
             take = present & good
-            out = out.withColumns({
-                f.name: F.when(take, B.unzigzag(z)).cast("int"),
+            steps.append({
+                start: F.when(take, B.unzigzag(z)),
+                size: F.when(take, F.lit(0).cast("long")).otherwise(F.lit(-1).cast("long")),
                 "_dec_ok": F.when(present, good).otherwise(ok),
                 "_dec_pos": F.when(take, p + cnt).when(present, n + 1).otherwise(p),
             })
         else:
             raise ValueError(f"unsupported field type {f.kind}")
+    steps.append({"_dec_ok": ok & (p == n + 1)})
+    steps.append(None)
+    # Cut the values out, a few fields per fused stage.
+    for j, group in enumerate(_stages(contract.fields)):
+        if j:
+            steps.append(None)
+        cols = {}
+        for f in group:
+            i = contract.fields.index(f)
+            s_, l_ = F.col(f"_dec_s{i}"), F.col(f"_dec_l{i}")
+            usable = ok & (l_ >= 0)
+            if f.kind == "string":
+                cols[f.name] = F.when(usable, v.substr(s_.cast("int"), l_.cast("int")).cast("string"))
+            elif f.kind == "int":
+                cols[f.name] = F.when(usable, s_).cast("int")
+            else:
+                width = 8 if f.kind == "double" else 4
+                cols[f.name] = F.when(usable, B.fixed_hex_be(v, s_, width))
+        steps.append(cols)
+        hexed = {f.name: (B.double_from_hex(F.col(f.name)) if f.kind == "double" else B.float_from_hex(F.col(f.name)))
+                 for f in group if f.kind in ("double", "float")}
+        if hexed:
+            steps.append(hexed)
+        valid = None
+        for f in group:
+            if f.kind == "string":
+                check = F.col(f.name).isNull() | F.is_valid_utf8(F.col(f.name))
+                valid = check if valid is None else valid & check
+        if valid is not None:
+            steps.append({"_dec_ok": ok & valid})
     # The partition-id term is always true; it marks the result
     # nondeterministic so that the optimizer does not push later filters
     # through the projection chain, which would inline every intermediate
     # position into one exponentially large condition.
-    done = ok & (p == n + 1) & (F.spark_partition_id() >= 0)
-    out = out.withColumn(decoded, done)
-    fields = {f.name: F.when(F.col(decoded), F.col(f.name)) for f in contract.fields}
-    out = out.withColumns(fields)
-    scratch = [c for c in out.columns if c.startswith("_dec_")]
-    return out.drop(*scratch)
+    steps.append({decoded: ok & (F.spark_partition_id() >= 0)})
+    steps.append({f.name: F.when(F.col(decoded), F.col(f.name)) for f in contract.fields})
+    return steps

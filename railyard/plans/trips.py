@@ -111,8 +111,13 @@ def publish_trip_rows(raw: DataFrame, topic_dir: str, reject_dir: str, batch_nam
     """
     good, rejects = prepare_trips(raw, keep=POSITION)
     write_batch(rejects.drop(*POSITION), reject_dir, batch_name)
-    msgs = trip_messages(good, schema_id, partitions).select("key", "value", "partition", *POSITION)
-    return publish(msgs, topic_dir, TRIP_TOPIC, POSITION, batch_name)
+    keyed = good.withColumn("key", F.col("vehicle_no")).withColumn(
+        "partition", key_partition(F.col("key"), partitions))
+
+    def encode(numbered: DataFrame) -> DataFrame:
+        return trip_messages(numbered.drop("key", "partition"), schema_id, partitions).drop(*SHIPMENT.names)
+
+    return publish(keyed, topic_dir, TRIP_TOPIC, POSITION, batch_name, encode)
 
 
 def published_trips(spark: SparkSession, tables: str) -> DataFrame:
