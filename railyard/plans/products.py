@@ -12,6 +12,7 @@ from railyard.operators.changes import CursorStore, apply_changes, capture_poll,
 from railyard.operators.messages import encode_messages
 from railyard.operators.products import PRODUCT_FIELDS, transform_products, unsendable_reason, wire_rows
 from railyard.session import work_dir
+from railyard.sinks.files import materialize
 from railyard.sinks.topics import publish
 from railyard.streaming import products as S
 from railyard.streaming.runner import run_to_end
@@ -86,6 +87,8 @@ def decoded_product_messages(spark: SparkSession, tables: str) -> DataFrame:
     """Distinct non-empty product messages decoded into typed product records."""
     root = work_dir(spark, "product-decode")
     dec = S.decode_product_messages(table_scan(spark, f"{tables}/product_messages.parquet"))
+    dec = materialize(dec.select("topic", "partition", "offset", "key", "decoded", *PRODUCT_FIELDS),
+                      f"{root}/decoded")
     dec.where(~F.col("decoded")).select("topic", "partition", "offset").write.mode("overwrite").parquet(
         f"{root}/undecodable")
     return dec.where(F.col("decoded")).select(

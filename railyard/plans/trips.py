@@ -15,11 +15,12 @@ from railyard.operators.messages import decode_values, drop_empty, encode_messag
 from railyard.operators.numbering import number_rows
 from railyard.operators.trips import enrich_trips, prepare_trips, with_document_id
 from railyard.session import work_dir
-from railyard.sinks.files import write_batch
+from railyard.sinks.files import materialize, write_batch
 from railyard.sinks.topics import delivery_report, publish, read_topic
 from railyard.sources.files import table_scan, with_source_position
 
 POSITION = ["source_file", "source_row"]
+POSITION_COLUMNS = ["topic", "partition", "offset"]
 PARTITIONS = 12
 
 
@@ -141,9 +142,11 @@ def decoded_trip_messages(spark: SparkSession, tables: str) -> DataFrame:
     """Trip messages published from the raw rows, decoded back into the 28 contract fields."""
     root = work_dir(spark, "trip-decode")
     publish_trip_rows(raw_trip_rows(spark, tables), f"{root}/topic", f"{root}/rejects", "0")
-    good, bad = decode_trip_messages(read_topic(spark, f"{root}/topic"))
-    bad.write.mode("overwrite").parquet(f"{root}/undecodable")
-    return good.select(*SHIPMENT.names)
+    dec = decode_values(drop_empty(read_topic(spark, f"{root}/topic")), SHIPMENT, TRIP_SCHEMA_ID)
+    dec = materialize(dec.select(*POSITION_COLUMNS, "decoded", *SHIPMENT.names), f"{root}/decoded")
+    dec.where(~F.col("decoded")).select(*POSITION_COLUMNS, F.lit("malformed").alias("reason")).write.mode(
+        "overwrite").parquet(f"{root}/undecodable")
+    return dec.where(F.col("decoded")).select(*SHIPMENT.names)
 
 
 # -------------------------------------------------------------- analytics

@@ -40,3 +40,9 @@ def read_batches(spark: SparkSession, folder: str, schema=None, fmt: str = "parq
     if schema is not None:
         r = r.schema(schema)
     return r.load(folder)
+
+
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` once to ``path`` and read it back, so several outputs share one computation."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
