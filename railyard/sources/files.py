@@ -22,9 +22,12 @@ CSV_OPTIONS = {
     "nullValue": "",
     "emptyValue": "",
     "enforceSchema": "false",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 CSV_WRITE_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "quoteAll": "false",
-                     "nullValue": None, "emptyValue": '""'}
+                     "emptyValue": '""', "ignoreLeadingWhiteSpace": "false",
+                     "ignoreTrailingWhiteSpace": "false"}
 
 
 def text_schema(columns: list[str]) -> T.StructType:
