@@ -12,7 +12,8 @@ from railyard.functions.ids import key_partition
 POSITION = ["topic", "partition", "offset"]
 # Generated-code budget per fused stage, in rough units of one string
 # field; see codegen_barrier.
-STAGE_BUDGET = 4
+ENCODE_BUDGET = 7
+DECODE_BUDGET = 4
 FIELD_WEIGHT = {"string": 1, "int": 1, "double": 2, "float": 2}
 
 
@@ -20,12 +21,12 @@ def _weight(f) -> int:
     return FIELD_WEIGHT[f.kind] + (1 if f.nullable else 0)
 
 
-def _stages(fields) -> list[list]:
+def _stages(fields, budget: int = DECODE_BUDGET) -> list[list]:
     """Split fields into consecutive groups whose weights fit the stage budget."""
     groups, current, used = [], [], 0
     for f in fields:
         w = _weight(f)
-        if current and used + w > STAGE_BUDGET:
+        if current and used + w > budget:
             groups.append(current)
             current, used = [], 0
         current.append(f)
@@ -53,28 +54,31 @@ def message_key(*cols: Column) -> Column:
 
 
 def encode_messages(df: DataFrame, contract: Contract, schema_id: int, key: Column,
-                    partitions: int) -> DataFrame:
+                    partitions: int, keep_fields: bool = True) -> DataFrame:
     """Add ``key`` (text), ``value`` (framed binary record) and ``partition``.
 
     The partition is the unsigned CRC-32 of the UTF-8 key modulo the partition
-    count, so every message of one key lands in one partition.
+    count, so every message of one key lands in one partition.  With
+    ``keep_fields`` false the contract's columns are dropped as soon as they
+    are encoded, which keeps the rows small between fused stages.
     """
-    chunks = _stages(contract.fields)
-    out = df
+    out = df.withColumn("key", key)
+    out = out.withColumn("partition", key_partition(F.col("key"), partitions))
     bits = {}
     for f in contract.fields:
         if f.kind in ("double", "float"):
             out = B.with_ieee_bits(out, F.col(f.name), f"_enc_bits_{f.name}", f.kind)
             bits[f.name] = F.col(f"_enc_bits_{f.name}")
-    out = codegen_barrier(out)
-    for i, chunk in enumerate(chunks):
-        if i:
-            out = codegen_barrier(out)
-        out = out.withColumn(f"_enc_{i}", B.encode_record(Contract(contract.name, tuple(chunk)), bits=bits))
-    body = F.concat(*[F.col(f"_enc_{i}") for i in range(len(chunks))])
-    out = out.withColumns({"key": key, "value": B.frame(schema_id, body)})
-    return out.withColumn("partition", key_partition(F.col("key"), partitions)).drop(
-        *[f"_enc_{i}" for i in range(len(chunks))], *[f"_enc_bits_{n}" for n in bits])
+    body = F.col("_enc_body")
+    out = out.withColumn("_enc_body", B._lit_bytes(B.frame_header(schema_id)))
+    for chunk in _stages(contract.fields, ENCODE_BUDGET):
+        out = codegen_barrier(out)
+        out = out.withColumn("_enc_body", F.concat(body, B.encode_record(Contract(contract.name, tuple(chunk)),
+                                                                          bits=bits)))
+        if not keep_fields:
+            out = out.drop(*[f.name for f in chunk], *[f"_enc_bits_{f.name}" for f in chunk if f.name in bits])
+    out = out.withColumnRenamed("_enc_body", "value")
+    return out.drop(*[f"_enc_bits_{n}" for n in bits])
 
 
 def is_empty_value(value: Column) -> Column:

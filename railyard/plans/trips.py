@@ -116,7 +116,8 @@ def publish_trip_rows(raw: DataFrame, topic_dir: str, reject_dir: str, batch_nam
         "partition", key_partition(F.col("key"), partitions))
 
     def encode(numbered: DataFrame) -> DataFrame:
-        return trip_messages(numbered.drop("key", "partition"), schema_id, partitions).drop(*SHIPMENT.names)
+        return encode_messages(numbered.drop("key", "partition"), SHIPMENT, schema_id, F.col("vehicle_no"),
+                               partitions, keep_fields=False)
 
     return publish(keyed, topic_dir, TRIP_TOPIC, POSITION, batch_name, encode)
 
