@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from railyard.contracts import PRODUCT, PRODUCT_SCHEMA_ID
 from railyard.operators.messages import POSITION, decode_values, distinct_positions, drop_empty
 from railyard.operators.products import PRODUCT_FIELDS, transform_products
-from railyard.sinks.files import is_committed, write_batch
+from railyard.sinks.files import is_committed, record_positions, unseen_positions, write_batch
 from railyard.sources.topics import topic_stream
 from railyard.streaming.runner import start
 
@@ -29,7 +29,9 @@ def decode_product_messages(messages: DataFrame, schema_id: int = PRODUCT_SCHEMA
 def transform_product_batch(batch: DataFrame, batch_id: int, out: str, rejects: str,
                             schema_id: int = PRODUCT_SCHEMA_ID) -> None:
     """Write one batch's transformed products as JSON lines and its undecodable messages."""
-    dec = decode_product_messages(batch, schema_id).persist()
+    positions = f"{out}/_positions"
+    fresh = unseen_positions(distinct_positions(drop_empty(batch)), positions, batch_id)
+    dec = decode_values(fresh, PRODUCT, schema_id).persist()
     try:
         rows = transform_products(dec.where(F.col("decoded")).select(*PRODUCT_FIELDS))
         target = f"{out}/batch_id={batch_id}"
@@ -37,6 +39,7 @@ def transform_product_batch(batch: DataFrame, batch_id: int, out: str, rejects:
             rows.write.mode("overwrite").option("ignoreNullFields", "false").json(target)
         write_batch(dec.where(~F.col("decoded")).select(*POSITION, F.lit("malformed").alias("reason")),
                     rejects, batch_id)
+        record_positions(dec, positions, batch_id)
     finally:
         dec.unpersist()
 
@@ -52,5 +55,5 @@ def start_product_transform(spark: SparkSession, topic: str, out: str, rejects:
 
 
 def product_lines(spark: SparkSession, out: str) -> DataFrame:
-    """Every JSON line the product consumer appended."""
+    """Every JSON line the product consumer appended (each message once, across micro-batches)."""
     return spark.read.schema(JSON_SCHEMA).json(f"{out}/batch_id=*")

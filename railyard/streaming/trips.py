@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from railyard.contracts import SHIPMENT, TRIP_SCHEMA_ID, TRIP_STORED_COLUMNS
 from railyard.operators.messages import POSITION, decode_values, distinct_positions, drop_empty
 from railyard.operators.trips import enrich_trips, with_document_id
-from railyard.sinks.files import write_batch
+from railyard.sinks.files import record_positions, unseen_positions, write_batch
 from railyard.sources.files import csv_stream
 from railyard.sources.topics import topic_stream
 from railyard.streaming.runner import start
@@ -20,7 +20,8 @@ RAW_TRIP_COLUMNS = [*SHIPMENT.names, "Remarks"]
 def ingest_trip_batch(batch: DataFrame, batch_id: int, collection: str, rejects: str,
                       schema_id: int = TRIP_SCHEMA_ID) -> None:
     """Store one batch of trip messages; ``_id`` comes from the message position."""
-    msgs = distinct_positions(drop_empty(batch))
+    positions = f"{collection}/_positions"
+    msgs = unseen_positions(distinct_positions(drop_empty(batch)), positions, batch_id)
     dec = decode_values(msgs, SHIPMENT, schema_id).persist()
     try:
         good = enrich_trips(dec.where(F.col("decoded")).select(*POSITION, *SHIPMENT.names))
@@ -28,6 +29,7 @@ def ingest_trip_batch(batch: DataFrame, batch_id: int, collection: str, rejects:
         write_batch(trips, collection, batch_id)
         write_batch(dec.where(~F.col("decoded")).select(*POSITION, F.lit("malformed").alias("reason")),
                     rejects, batch_id)
+        record_positions(dec, positions, batch_id)
     finally:
         dec.unpersist()
 

@@ -20,3 +20,16 @@ def test_streamed_rankings_equal_batch_rankings(spark, medium, scratch):
         assert len(q.recentProgress) >= 3
         streamed = R.current_ranking(spark, kind, f"{scratch}/{kind}/totals").collect()
         assert streamed == rank(trips).collect(), kind
+
+
+def test_copies_in_later_batches_are_written_once(spark, small, scratch):
+    from railyard.streaming import products as SP
+    messages = spark.read.parquet(f"{small}/product_messages.parquet")
+    messages.write.parquet(f"{scratch}/topic/portion=1")
+    # Redelivered copies of earlier messages arrive in a later file.
+    messages.where(F.col("offset") < 5).write.parquet(f"{scratch}/topic/portion=2")
+    q = SP.start_product_transform(spark, f"{scratch}/topic", f"{scratch}/out", f"{scratch}/rej",
+                                   f"{scratch}/ckpt", starting="earliest", max_files_per_trigger=1)
+    run_to_end(q)
+    expected = SP.decode_product_messages(messages).where("decoded").count()
+    assert SP.product_lines(spark, f"{scratch}/out").count() == expected
