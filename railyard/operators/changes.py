@@ -148,7 +148,7 @@ def apply_changes(base: DataFrame, changes: DataFrame, as_of: dt.datetime | None
         "change_seq", "name_stem", "category", "price", "changed_at"), [F.col("change_seq").asc()], name="_rank")
     inserted = inserts.select(
         (F.lit(start) + F.col("_rank")).cast("long").alias("id"),
-        F.concat_ws(" ", F.col("name_stem"), (F.lit(start) + F.col("_rank")).cast("string")).alias("name"),
+        F.concat(F.col("name_stem"), F.lit(" "), (F.lit(start) + F.col("_rank")).cast("string")).alias("name"),
         "category", "price", F.col("changed_at").alias("last_updated"),
         F.col("change_seq").alias("_born"), "changed_at")
     updates = changes.where((F.col("action") == "UPDATE") & F.col("id").isNotNull())
