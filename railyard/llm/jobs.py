@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railyard.llm import packing, token_tables
+from railyard.llm import contamination, fingerprints, packing, similarity, token_tables
 from railyard.llm.executors import share_library
 from railyard.llm.tokens import tokenizer_file
 from railyard.session import work_dir
@@ -27,3 +27,22 @@ def stored_token_ids(spark: SparkSession, tables: str) -> DataFrame:
     path = work_dir(spark, "token-table")
     token_tables.write_token_table(_documents(spark, tables), path, tokenizer_file(), end_id=2)
     return token_tables.token_checksums(token_tables.read_token_table(spark, path))
+
+
+def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document that contains a benchmark item, with the item."""
+    return contamination.contained_items(_documents(spark, tables), spark.read.parquet(f"{tables}/benchmark.parquet"))
+
+
+def edit_resistance(spark: SparkSession, tables: str) -> DataFrame:
+    """Fingerprints of every document and of a half edited copy, and how alike they are."""
+    rows = fingerprints.half_edited(_documents(spark, tables))
+    own, edited, following = F.col("fingerprint"), F.col("edited_fingerprint"), F.col("next_fingerprint")
+    return rows.select("doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+                       fingerprints.as_text(own).alias("fingerprint"), fingerprints.as_text(edited).alias("edited_fingerprint"),
+                       fingerprints.likeness(own, edited).alias("near_edited"), fingerprints.likeness(own, following).alias("near_next"))
+
+
+def near_copies(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents whose three-word shingles agree to nine tenths."""
+    return similarity.similar_documents(_documents(spark, tables), words=3, percent=90)
