@@ -54,8 +54,8 @@ def prefix_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
         spare = 1 + differences // 16
         slices = differences + spare
         for depth in range(_DEPTH + 1):
-            seed = np.uint64(at * 64 + depth + 1)
-            codes = mix(shingles + seed * np.uint64(0x9E3779B97F4A7C15))
+            seed = np.uint64((at * 64 + depth + 1) * 0x9E3779B97F4A7C15 % (1 << 64))
+            codes = mix(shingles + seed)
             order = ((codes >> np.uint64(32)) % np.uint64(slices)).astype(np.int64)
             low = np.bincount(order, (codes & np.uint64(0xFFFFFFFF)).astype(np.float64), slices).astype(np.uint64)
             high = np.bincount(order, (codes >> np.uint64(32)).astype(np.float64), slices).astype(np.uint64)
