@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railyard.llm import contamination, fingerprints, packing, similarity, token_tables
+from railyard.llm import archives, contamination, fingerprints, language, packing, repeats, similarity, token_tables, toxicity, urls
 from railyard.llm.executors import share_library
+from railyard.llm.learning import held_out
 from railyard.llm.tokens import tokenizer_file
 from railyard.session import work_dir
 
@@ -46,3 +47,40 @@ def edit_resistance(spark: SparkSession, tables: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents whose three-word shingles agree to nine tenths."""
     return similarity.similar_documents(_documents(spark, tables), words=3, percent=90)
+
+
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """The toxicity of every document, by a model that has not seen the held-out labels."""
+    docs, labels = _documents(spark, tables), spark.read.parquet(f"{tables}/labels.parquet")
+    model = toxicity.learn(docs, labels.where(~held_out(F.col("doc_id"))))
+    return toxicity.score(docs, model).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
+                                              (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """The language of every document, by a model that has not seen the held-out ones."""
+    docs = _documents(spark, tables)
+    model = language.learn(docs.where(~held_out(F.col("doc_id"))))
+    return language.identify(docs, model).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def repeated_text(spark: SparkSession, tables: str) -> DataFrame:
+    """Passages of the documents that stand in an earlier document, or earlier in the same one."""
+    return repeats.repeated_passages(_documents(spark, tables))
+
+
+def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Write the pages as WARC archives, then list the records that the archives hold."""
+    share_library(spark)
+    folder = work_dir(spark, "archives")
+    archives.write_archives(spark.read.parquet(f"{tables}/pages.parquet"), folder)
+    return archives.read_archives(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+URL_RULES = [urls.Rule("allow", "org/"), urls.Rule("block", "example.org/es/"), urls.Rule("block", "example.org/en/1"),
+             urls.Rule("allow", "com/fr/"), urls.Rule("block", "com/de/")]
+
+
+def judged_urls(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether each page may be used, by URL_RULES and by what its host's other pages were judged."""
+    return urls.judge_urls(spark.read.parquet(f"{tables}/pages.parquet"), URL_RULES)

@@ -20,6 +20,8 @@ _STEP = np.uint64(0xD1342543DE82EF95)
 
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
+PUNCTUATION = SPACE.copy()
+PUNCTUATION[[b for b in range(128) if not chr(b).isalnum()]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -77,11 +79,14 @@ def pieces(column: pa.Array, limit: int = PIECE_BYTES) -> Iterator[tuple[int, in
 
 
 class Words:
-    """The words of some texts: hash, first and last byte of each, and where each text's begin."""
+    """The words of some texts: hash, first and last byte of each, and where each text's begin.
 
-    def __init__(self, column: pa.Array):
+    `blanks` tells for each byte whether it separates words.
+    """
+
+    def __init__(self, column: pa.Array, blanks: np.ndarray = SPACE):
         self.data, self.rows = text_bytes(column)
-        solid = ~SPACE[self.data]
+        solid = ~blanks[self.data]
         begins, ends = solid.copy(), solid.copy()
         begins[1:] &= ~solid[:-1]
         ends[:-1] &= ~solid[1:]
