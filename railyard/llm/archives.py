@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railyard.llm.steps import stored
+from railyard.llm.steps import join_side, stored
 
 INDEX = "page_id long, file string, frame_start long, frame_bytes long, record_start long, record_bytes long"
 RECORD = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
@@ -153,7 +153,7 @@ def write_archives(pages: DataFrame, folder: str, revisit_from: int = 0, frame_s
     digests = digests.where((F.col("size") >= revisit_from) & F.col("page_id").isNotNull()).drop("size")
     shared = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.max("page_id").alias("last")).where("last > refers_to")
     revisits = stored(digests.join(shared, "digest").where("page_id > refers_to").select("page_id", "digest", "refers_to").distinct(), "revisits")
-    rows = (pages.withColumn("digest", F.unhex(F.sha1(payload.cast("binary")))).join(revisits, ["page_id", "digest"], "left")
+    rows = (pages.withColumn("digest", F.unhex(F.sha1(payload.cast("binary")))).join(join_side(revisits), ["page_id", "digest"], "left")
             .select("page_id", "url", "html", "refers_to"))
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows.mapInArrow(_write(folder, date, frame_size), INDEX).write.parquet(f"{folder}/index")

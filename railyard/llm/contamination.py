@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railyard.llm.shingles import NOT_ALPHANUMERIC, shingle_hashes, words
-from railyard.llm.steps import stored
+from railyard.llm.steps import join_side, stored
 
 _BROADCAST_ROWS = 2_000_000
 
@@ -58,7 +58,7 @@ def contained_items(docs: DataFrame, items: DataFrame, size: int = 5, percent: i
 
     wanted = (items.withColumn("_words", words(F.col("text"), NOT_ALPHANUMERIC))
               .select("item_id", _shingle_texts(size).alias("_item")))
-    candidates = docs.join(found.groupBy("doc_id").agg(F.collect_set("item_id").alias("_items")), "doc_id")
+    candidates = docs.join(join_side(found.groupBy("doc_id").agg(F.collect_set("item_id").alias("_items")), found), "doc_id")
     compared = (candidates.withColumn("_words", words(F.col("text"), NOT_ALPHANUMERIC)).drop("text")
                 .withColumn("_document", _shingle_texts(size)).drop("_words")
                 .withColumn("item_id", F.explode("_items")).drop("_items").join(wanted, "item_id")

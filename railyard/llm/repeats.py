@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from railyard.llm.steps import join_side, stored
 from railyard.llm.text import Words, mix, pieces, range_hashes
 
 _UNIT = ["key", "check", "doc_id", "unit", "start", "end", "words"]
@@ -112,6 +113,7 @@ def without_repeats(docs: DataFrame, min_words: int = 20) -> DataFrame:
     `removed` is an array of structs `start` and `length`, null where nothing was cut.
     Every row stays, also one whose whole text goes; a column of that name is replaced.
     """
-    spans = repeated_passages(docs, min_words).groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("removed"))
-    joined = docs.drop("removed").join(spans, "doc_id", "left").select(*docs.drop("removed").columns, "removed")
+    passages = stored(repeated_passages(docs, min_words), "repeated-passages")
+    spans = passages.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("removed"))
+    joined = docs.drop("removed").join(join_side(spans, passages), "doc_id", "left").select(*docs.drop("removed").columns, "removed")
     return joined.withColumn("text", F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.pandas_udf(_cut, "string")("text", "removed")))

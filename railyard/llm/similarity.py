@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railyard.llm.components import components
-from railyard.llm.steps import stored
+from railyard.llm.steps import join_side, stored
 from railyard.llm.text import mix, shingle_sets
 
 BLOCK_ROWS, BLOCK_SHINGLES = 4096, 4 << 20
@@ -124,6 +124,7 @@ def _compare(words: int, percent: int):
     """Compare the sets of one block pair; return each with its links and the first set it hangs together with."""
     def run(table: pa.Table) -> pa.Table:
         ids, side, copies = (table[c].to_numpy() for c in ("set_id", "side", "copies"))
+        blocks = table["blocks"].to_numpy()
         shingles = list(shingle_sets(table["text"].combine_chunks(), words))
         right = np.array([len(s) > 0 and set_key(s).astype(np.int64) == i for s, i in zip(shingles, ids)], bool)
         _, once = np.unique(np.where(right, ids, -1), return_index=True)  # a doc_id may stand for several texts
@@ -154,7 +155,7 @@ def _compare(words: int, percent: int):
                 while (front := front & (first < 0)).any():
                     first[front] = i
                     front = linked[front].any(axis=0)
-        return pa.table({"set_id": ids, "first": ids[first], "links": links.astype(np.int64)})
+        return pa.table({"set_id": ids, "first": ids[first], "links": links.astype(np.int64), "blocks": blocks[:len(ids)]})
     return run
 
 
@@ -187,12 +188,16 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     # Every two blocks of a large group meet once; a group of one block is compared once.
     members = stored(members.join(sizes, "component").withColumn("side", own)
                      .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-                     .select("doc_id", "set_id", "copies", "component", "side",
+                     .select("doc_id", "set_id", "copies", "component", "side", "blocks",
                              F.least("side", "other").alias("one"), F.greatest("side", "other").alias("two")), "candidates")
-    compared = stored(docs.join(members, "doc_id").select("component", "one", "two", "set_id", "side", "copies", "text")
-                      .groupBy("component", "one", "two").applyInArrow(_compare(words, percent), "set_id long, first long, links long"), "links")
-
-    joined = components(compared.select(F.col("set_id").alias("a"), F.col("first").alias("b"))).withColumnRenamed("node", "set_id")
+    compared = stored(docs.join(join_side(members), "doc_id").select("component", "one", "two", "set_id", "side", "blocks", "copies", "text")
+                      .groupBy("component", "one", "two")
+                      .applyInArrow(_compare(words, percent), "set_id long, first long, links long, blocks int"), "links")
+
+    # A group of one block is settled; what the blocks of a larger group found is put together.
+    several = components(compared.where("blocks > 1").select(F.col("set_id").alias("a"), F.col("first").alias("b")))
+    joined = (compared.where("blocks = 1").select("set_id", F.col("first").alias("component"))
+              .union(several.select("node", "component")))
     links = compared.groupBy("set_id").agg(F.sum("links").alias("links"))
     named = distinct.join(joined, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))

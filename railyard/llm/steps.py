@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from railyard.session import work_dir
 
+BROADCAST_ROWS = 500_000
+
 
 def stored(rows: DataFrame, name: str) -> DataFrame:
     """Write rows to a new folder below `spark.checkpoint.dir` and read them back.
@@ -15,3 +18,13 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     path = work_dir(rows.sparkSession, name)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def join_side(rows: DataFrame, counted: DataFrame | None = None) -> DataFrame:
+    """Mark short rows for joining with whole texts: sent to every executor if few, else by a merge join.
+
+    `counted` is the stored table that bounds them, by default rows itself. With at most
+    BROADCAST_ROWS rows the texts stay where they are.
+    """
+    few = (rows if counted is None else counted).count() <= BROADCAST_ROWS
+    return F.broadcast(rows) if few else rows.hint("merge")
