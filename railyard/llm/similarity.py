@@ -3,9 +3,9 @@
 Two similar sets differ in few shingles. Many global orders of the shingles are
 used, each putting another slice of them first; the prefix of a set under an
 order is its part of that slice. There are more orders than a similar pair has
-differences, so such a pair has a whole prefix in common under at least one.
-Documents that share prefixes gather in groups, and only within a group are sets
-compared, all at once, by multiplying the matrix of shingles with itself.
+differences, so such a pair has whole prefixes in common under several of them.
+Documents that share enough prefixes gather in groups, and only within a group are sets
+compared, by counting for all of them at once what every two share.
 """
 
 from __future__ import annotations
@@ -19,8 +19,9 @@ from railyard.llm.components import components
 from railyard.llm.steps import join_side, stored
 from railyard.llm.text import mix, shingle_sets
 
-BLOCK_ROWS, BLOCK_SHINGLES = 4096, 4 << 20
+BLOCK_ROWS, BLOCK_SHINGLES = 2048, 2 << 20
 _DEPTH = 6
+_KEYED = ["key", "set_id", "part", "needed"]
 
 
 def set_key(shingles: np.ndarray) -> np.uint64:
@@ -40,7 +41,9 @@ def size_levels(percent: int, size: int) -> tuple[int, int]:
 
 
 def prefix_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """The keys under which a set meets every set similar to it.
+    """The keys under which a set meets every set similar to it, as rows (key, part, needed).
+
+    Two similar sets have at least `needed` keys of one part in common.
 
     A set takes part in its own level and the next one, with slices for the largest
     sets there. An empty prefix says little, so it gives no key; a set with too many of
@@ -63,10 +66,13 @@ def prefix_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
             numbers = np.arange(slices, dtype=np.uint64)
             key = mix(mix(low + (high << np.uint64(24)) + high) + numbers * np.uint64(0xD1342543DE82EF95) + seed)
             last = depth == _DEPTH
-            keys.append(key if last else key[filled])
-            if slices - filled.sum() < spare:
+            key = key if last else key[filled]
+            empty = slices - int(filled.sum())
+            needed = 1 if last else max(1, spare - empty)
+            keys.append(np.stack([key, np.full(len(key), at * 8 + depth, np.uint64), np.full(len(key), needed, np.uint64)]))
+            if empty < spare:
                 break
-    return np.concatenate(keys)
+    return np.concatenate(keys, axis=1)
 
 
 def _sketch(words: int):
@@ -80,28 +86,58 @@ def _sketch(words: int):
     return run
 
 
+def _rows(columns, names: list[str]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c).view(np.int64)) for c in columns], names=names)
+
+
 def _prefixes(words: int, percent: int):
     def run(batches):
         for batch in batches:
-            seen, keys, sets, held = set(), [], [], 0
+            seen, keys, held = set(), [], 0
             for s in shingle_sets(batch.column(0), words):
                 number = set_key(s) if len(s) else None
                 if number is None or number in seen:
                     continue
                 seen.add(number)
-                keys.append(prefix_keys(s, percent))
-                sets.append(np.full(len(keys[-1]), number))
-                held += len(keys[-1])
+                found = prefix_keys(s, percent)
+                keys.append(np.insert(found, 1, number, axis=0))
+                held += found.shape[1]
                 if held > 200_000:
-                    yield _pairs(keys, sets, "key", "set_id")
-                    keys, sets, held = [], [], 0
+                    yield _rows(np.concatenate(keys, axis=1), _KEYED)
+                    keys, held = [], 0
             if keys:
-                yield _pairs(keys, sets, "key", "set_id")
+                yield _rows(np.concatenate(keys, axis=1), _KEYED)
     return run
 
 
-def _pairs(a: list, b: list, *names: str) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x).view(np.int64)) for x in (a, b)], names=list(names))
+def _met(batches):
+    """The rows whose key belongs to several sets, each once; rows arrive in order of key and set."""
+    rest = np.zeros((4, 0), np.int64)
+
+    def several(rows):
+        rows = rows[:, np.append(True, (rows[:2, 1:] != rows[:2, :-1]).any(axis=0))[:rows.shape[1]]]
+        same = rows[0, 1:] == rows[0, :-1]
+        return rows[:, (np.append(same, False) | np.append(False, same))[:rows.shape[1]]]
+
+    for batch in batches:
+        rows = np.concatenate([rest, np.stack([c.to_numpy() for c in batch.columns])], axis=1)
+        if not rows.shape[1]:
+            continue
+        # The last key may go on. Of a long run its last two sets are enough to know that it has several.
+        cut = int(np.searchsorted(rows[0], rows[0, -1]))
+        done, rest = several(rows[:, :cut]), rows[:, cut:]
+        if done.shape[1]:
+            yield _rows(done, _KEYED)
+        if rest.shape[1] > 1 << 20:
+            long = several(rest)
+            if long.shape[1]:
+                yield _rows(long[:, :-2], _KEYED)
+                rest = long[:, -2:]
+            else:
+                rest = rest[:, -1:]
+    done = several(rest)
+    if done.shape[1]:
+        yield _rows(done, _KEYED)
 
 
 def _neighbours(batches):
@@ -112,12 +148,38 @@ def _neighbours(batches):
         if not len(keys):
             continue
         new = np.append(keys[0] != key, keys[1:] != keys[:-1])
-        run = np.cumsum(new)
-        leaders = np.append([leader], sets[new])[run]
+        leaders = np.append([leader], sets[new])[np.cumsum(new)]
         key, leader = keys[-1], leaders[-1]
         links = np.unique(np.stack([leaders, sets], 1)[leaders != sets], axis=0)
         if len(links):
-            yield _pairs([links[:, 0]], [links[:, 1]], "a", "b")
+            yield _rows(links.T, ["a", "b"])
+
+
+def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles every two sets share.
+
+    A shingle of few sets is counted pair by pair; those of many sets are the columns of a
+    matrix that is multiplied with itself. Either way the cost stays far below comparing each pair.
+    """
+    size = len(sets)
+    _, column, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(size), [len(s) for s in sets])[np.argsort(column, kind="stable")]
+    first = np.cumsum(counts) - counts
+    common = np.zeros((size, size), np.float32)
+    flat, frequent = common.reshape(-1), max(8, size // 12)
+    for count in np.unique(counts[(counts > 1) & (counts <= frequent)]):
+        starts = first[counts == count]
+        step = max(1, (1 << 21) // count ** 2)
+        for i in range(0, len(starts), step):
+            rows = row[starts[i:i + step, None] + np.arange(count)]
+            np.add.at(flat, (rows[:, :, None] * size + rows[:, None, :]).reshape(-1), np.float32(1))
+    many = np.flatnonzero(counts > frequent)
+    for i in range(0, len(many), 1024):
+        has = np.zeros((size, 1024), np.float32)
+        for k, c in enumerate(many[i:i + 1024]):
+            has[row[first[c]:first[c] + counts[c]], k] = 1
+        common += has @ has.T
+    return common
 
 
 def _compare(words: int, percent: int):
@@ -131,19 +193,10 @@ def _compare(words: int, percent: int):
         rows = once[right[once]]
         ids, side, copies, shingles = ids[rows], side[rows], copies[rows], [shingles[i] for i in rows]
         n = np.array([len(s) for s in shingles], np.int64)
-        values, column, counts = np.unique(np.concatenate(shingles), return_inverse=True, return_counts=True)
-        row = np.repeat(np.arange(len(ids)), n)
-        shared = counts > 1
-        column, row = (np.cumsum(shared) - 1)[column[shared[column]]], row[shared[column]]
-        common = np.zeros((len(ids), len(ids)), np.float32)
-        order = np.argsort(column, kind="stable")
-        column, row = column[order], row[order]
-        for first in range(0, int(shared.sum()), 1024):
-            a, b = np.searchsorted(column, [first, first + 1024])
-            has = np.zeros((len(ids), 1024), np.float32)
-            has[row[a:b], column[a:b] - first] = 1
-            common += has @ has.T
-        linked = common * (100 + percent) >= percent * (n[:, None] + n[None, :])
+        common = shared_counts(shingles)
+        linked = np.zeros(common.shape, bool)
+        for i in range(0, len(ids), 256):
+            linked[i:i + 256] = common[i:i + 256].astype(np.int64) * (100 + percent) >= percent * (n[i:i + 256, None] + n[None, :])
         np.fill_diagonal(linked, False)
         if (side != side[0]).any():
             linked &= side[:, None] != side[None, :]
@@ -177,8 +230,13 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     distinct = (sets.where("set_id is not null").groupBy("set_id")
                 .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.max("n_shingles").alias("n")))
 
-    keyed = docs.select("text").mapInArrow(_prefixes(words, percent), "key long, set_id long")
-    near = keyed.repartition("key").sortWithinPartitions("key", "set_id").mapInArrow(_neighbours, "a long, b long")
+    schema = ", ".join(f"{c} long" for c in _KEYED)
+    keyed = docs.select("text").mapInArrow(_prefixes(words, percent), schema)
+    met = stored(keyed.repartition("key").sortWithinPartitions("key", "set_id").mapInArrow(_met, schema), "shared-prefixes")
+    # A set that shares too few prefixes, whoever with, is similar to none.
+    enough = met.groupBy("set_id", "part").agg(F.count("*").alias("n"), F.max("needed").alias("needed")).where("n >= needed")
+    near = (met.join(enough.select("set_id", "part"), ["set_id", "part"]).select("key", "set_id")
+            .repartition("key").sortWithinPartitions("key", "set_id").mapInArrow(_neighbours, "a long, b long"))
     groups = components(near)
 
     members = distinct.join(groups.withColumnRenamed("node", "set_id"), "set_id")
