@@ -65,7 +65,7 @@ def with_next(docs: DataFrame, columns: list[str], name: str) -> DataFrame:
     ranges = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     ids = docs.select(F.col("doc_id").cast("double").alias("_id"))
     cuts = sorted(set(ids.approxQuantile("_id", [i / ranges for i in range(1, ranges)], 0.25 / ranges)))
-    deal = Bucketizer(splits=[-float("inf"), *cuts, float("inf")], inputCol="_id", outputCol="_range", handleInvalid="keep")
+    deal = Bucketizer(splits=[-float("inf"), *(cuts or [0.0]), float("inf")], inputCol="_id", outputCol="_range", handleInvalid="keep")
     dealt = deal.transform(docs.withColumn("_id", F.col("doc_id").cast("double"))).drop("_id")
     heads = dealt.groupBy("_range").agg(F.min("doc_id").alias("_head"))
     # One row for each range.
