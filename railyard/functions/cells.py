@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from railyard.contracts import NULL_TOKENS
 
 # An ASCII decimal number with optional sign, decimal point and exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Infinity spelled inf or infinity, any case, optional sign.
-INFINITY_PATTERN = r"^(?i)[+-]?inf(inity)?$"
+INFINITY_PATTERN = r"^(?i)[+-]?inf(inity)?\z"
 
 
 def is_missing(c: Column, tokens: Iterable[str] = NULL_TOKENS) -> Column:

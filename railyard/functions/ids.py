@@ -13,13 +13,13 @@ def canonical_uuid(c: Column) -> Column:
     removed, then every hyphen; exactly 32 hex digits in any case must remain.
     """
     s = F.regexp_replace(c, r"^urn:uuid:", "")
-    s = F.regexp_replace(s, r"^\{(.*)\}$", "$1")
+    s = F.regexp_replace(s, r"^\{(.*)\}\z", "$1")
     s = F.lower(F.regexp_replace(s, "-", ""))
     grouped = F.concat_ws(
         "-", F.substring(s, 1, 8), F.substring(s, 9, 4), F.substring(s, 13, 4),
         F.substring(s, 17, 4), F.substring(s, 21, 12),
     )
-    return F.when(s.rlike("^[0-9a-f]{32}$"), grouped)
+    return F.when(s.rlike(r"^[0-9a-f]{32}\z"), grouped)
 
 
 def document_id(*parts: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # yyyy-MM-dd, optionally followed by a space or T and HH:mm, HH:mm:ss or
 # HH:mm:ss with 1 to 6 fraction digits.  Calendar validity is checked by the
 # cast that follows.
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?)?$"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?)?\z"
 
 
 def parse_timestamp(c: Column) -> Column:
@@ -23,9 +23,11 @@ def is_bad_timestamp(c: Column) -> Column:
 
 def iso_timestamp(ts: Column) -> Column:
     """``yyyy-MM-ddTHH:mm:ss``, plus ``.ffffff`` only when the microseconds are non-zero."""
-    whole = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")
-    micros = F.date_format(ts, "SSSSSS")
-    return F.when(micros == "000000", whole).otherwise(F.concat(whole, F.lit("."), micros))
+    # The text of a timestamp without zone is its wall clock, whatever the session's zone.
+    text = ts.cast("timestamp_ntz").cast("string")
+    whole = F.concat_ws("T", F.substring(text, 1, 10), F.substring(text, 12, 8))
+    return F.when(ts.isNull(), None).when(F.length(text) <= 19, whole).otherwise(
+        F.concat(whole, F.lit("."), F.rpad(F.substring(text, 21, 6), 6, "0")))
 
 
 def weekday_name(ts: Column) -> Column:

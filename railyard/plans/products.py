@@ -12,7 +12,7 @@ from railyard.operators.changes import CursorStore, apply_changes, capture_poll,
 from railyard.operators.messages import encode_messages
 from railyard.operators.products import PRODUCT_FIELDS, transform_products, unsendable_reason, wire_rows
 from railyard.session import work_dir
-from railyard.sinks.files import materialize
+from railyard.sinks.files import materialize, write_batch
 from railyard.sinks.topics import publish
 from railyard.streaming import products as S
 from railyard.streaming.runner import run_to_end
@@ -68,12 +68,13 @@ def publish_first_poll(table: DataFrame, root: str, schema_id: int = PRODUCT_SCH
     poll = last_poll + 1
     rows = changed_since(table, cursor)
     from railyard.operators.changes import number_changes
-    numbered = number_changes(rows)
+    # A poll that was captured but not finished is sent again as it was.
+    numbered = spark.read.parquet(write_batch(number_changes(rows), f"{root}/polls", poll))
     msgs, rejects = product_messages(numbered, schema_id, partitions)
     rejects.write.mode("overwrite").parquet(f"{root}/rejects/poll={poll}")
     stored = publish(msgs.select("key", "value", "partition", "seq"), f"{root}/topic", PRODUCT_TOPIC,
                      ["seq"], str(poll))
-    store.save(poll, next_cursor(rows, cursor).first()["next_cursor"])
+    store.save(poll, next_cursor(numbered, cursor).first()["next_cursor"])
     return stored
 
 

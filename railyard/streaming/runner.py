@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -27,6 +28,11 @@ def start(stream: DataFrame, handle_batch: Callable[[DataFrame, int], None], che
     return w.start()
 
 
+def batch_name(checkpoint: str, batch_id: int) -> str:
+    """A name for a micro-batch that no query with another checkpoint uses."""
+    return f"{zlib.crc32(checkpoint.encode()):08x}-{batch_id}"
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to finish; re-raise its failure."""
     query.awaitTermination()

@@ -12,7 +12,7 @@ from railyard.operators.trips import enrich_trips, with_document_id
 from railyard.sinks.files import record_positions, unseen_positions, write_batch
 from railyard.sources.files import csv_stream
 from railyard.sources.topics import topic_stream
-from railyard.streaming.runner import start
+from railyard.streaming.runner import batch_name, start
 
 RAW_TRIP_COLUMNS = [*SHIPMENT.names, "Remarks"]
 
@@ -71,7 +71,7 @@ def start_trip_replay(spark: SparkSession, folder: str, topic: str, rejects: str
     from railyard.plans.trips import publish_trip_rows
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        publish_trip_rows(with_read_order(batch), topic, rejects, str(batch_id), schema_id, partitions)
+        publish_trip_rows(with_read_order(batch), topic, rejects, batch_name(checkpoint, batch_id), schema_id, partitions)
 
     stream = raw_file_stream(spark, folder, RAW_TRIP_COLUMNS, max_files_per_trigger)
     return start(stream, handle, checkpoint, available_now, processing_time="10 seconds")
