@@ -78,7 +78,7 @@ def with_next(docs: DataFrame, columns: list[str], name: str) -> DataFrame:
     return (dealt.join(F.broadcast(heads), F.col("doc_id") == F.col("_head"), "left")
             .withColumn("_at", F.explode(F.when(F.col("_head").isNull(), F.array(stay)).otherwise(F.array(stay, visit))))
             .drop("_range", "_head", "_visits")
-            .withColumn(name, F.lead(F.struct(*columns)).over(ordered))
+            .withColumn(name, F.struct(*[F.lead(c).over(ordered).alias(c) for c in columns]))
             .where(~F.col("_at.guest")).drop("_at"))
 
 
