@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 
 from railyard.llm.text import pieces
 
-_CACHED_WORDS = 300_000
+_CACHED_WORDS = 500_000
 _ENCODERS: dict[str, Encoder] = {}
 
 
