@@ -2,50 +2,17 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from railyard.contracts import Contract
-from railyard.functions import binary as B
+from railyard.executors import share_library
+from railyard.functions.binary import decode_records, encode_records
 from railyard.functions.ids import key_partition
 
 POSITION = ["topic", "partition", "offset"]
-# Generated-code budget per fused stage, in rough units of one string
-# field; see codegen_barrier.
-ENCODE_BUDGET = 7
-DECODE_BUDGET = 4
-FIELD_WEIGHT = {"string": 1, "int": 1, "double": 2, "float": 2}
-
-
-def _weight(f) -> int:
-    return FIELD_WEIGHT[f.kind] + (1 if f.nullable else 0)
-
-
-def _stages(fields, budget: int = DECODE_BUDGET) -> list[list]:
-    """Split fields into consecutive groups whose weights fit the stage budget."""
-    groups, current, used = [], [], 0
-    for f in fields:
-        w = _weight(f)
-        if current and used + w > budget:
-            groups.append(current)
-            current, used = [], 0
-        current.append(f)
-        used += w
-    if current:
-        groups.append(current)
-    return groups
-
-
-def codegen_barrier(df: DataFrame) -> DataFrame:
-    """End the current whole-stage generated function without moving any data.
-
-    A wide record decoded or encoded in one fused stage yields a Java method
-    beyond the JVM's 64 KB limit, and Spark then falls back to slow
-    interpreted execution.  ``coalesce`` to a count no smaller than the
-    current one keeps every partition as it is (no shuffle) but is not fused
-    with its neighbours, so each chunk of fields compiles on its own.
-    """
-    return df.coalesce(1 << 30)
 
 
 def message_key(*cols: Column) -> Column:
@@ -59,26 +26,19 @@ def encode_messages(df: DataFrame, contract: Contract, schema_id: int, key: Colu
 
     The partition is the unsigned CRC-32 of the UTF-8 key modulo the partition
     count, so every message of one key lands in one partition.  With
-    ``keep_fields`` false the contract's columns are dropped as soon as they
-    are encoded, which keeps the rows small between fused stages.
+    ``keep_fields`` false the contract's columns are dropped.  A row without a
+    required field gets a null value.
     """
+    share_library(df.sparkSession)
+
+    @F.arrow_udf("binary")
+    def encode(*fields: pa.Array) -> pa.Array:
+        return encode_records(contract, schema_id, fields)
+
     out = df.withColumn("key", key)
-    out = out.withColumn("partition", key_partition(F.col("key"), partitions))
-    bits = {}
-    for f in contract.fields:
-        if f.kind in ("double", "float"):
-            out = B.with_ieee_bits(out, F.col(f.name), f"_enc_bits_{f.name}", f.kind)
-            bits[f.name] = F.col(f"_enc_bits_{f.name}")
-    body = F.col("_enc_body")
-    out = out.withColumn("_enc_body", B._lit_bytes(B.frame_header(schema_id)))
-    for chunk in _stages(contract.fields, ENCODE_BUDGET):
-        out = codegen_barrier(out)
-        out = out.withColumn("_enc_body", F.concat(body, B.encode_record(Contract(contract.name, tuple(chunk)),
-                                                                          bits=bits)))
-        if not keep_fields:
-            out = out.drop(*[f.name for f in chunk], *[f"_enc_bits_{f.name}" for f in chunk if f.name in bits])
-    out = out.withColumnRenamed("_enc_body", "value")
-    return out.drop(*[f"_enc_bits_{n}" for n in bits])
+    out = out.withColumns({"partition": key_partition(F.col("key"), partitions),
+                           "value": encode(*[F.col(n) for n in contract.names])})
+    return out if keep_fields else out.drop(*contract.names)
 
 
 def is_empty_value(value: Column) -> Column:
@@ -95,146 +55,23 @@ def distinct_positions(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(POSITION)
 
 
-def _varint_steps(steps: list, v: Column, p: Column, n: Column) -> None:
-    """Steps adding ``_dec_cnt`` and ``_dec_z``: byte count and value of the varint at ``p``.
-
-    The window and the count are columns of their own so later expressions
-    refer to them by name instead of repeating the extraction.
-    """
-    steps.append({"_dec_w": B.varint_window(v, p, n)})
-    steps.append({"_dec_cnt": B.varint_count(F.col("_dec_w"))})
-    steps.append({"_dec_z": B.varint_value(F.col("_dec_w"), F.col("_dec_cnt"))})
-
-
-_PROGRAMS: dict = {}
-
-
 def decode_values(df: DataFrame, contract: Contract, schema_id: int,
                   value: str = "value", decoded: str = "decoded") -> DataFrame:
     """Decode framed binary records into the contract's columns.
 
-    Adds one column per contract field plus the boolean ``decoded``: true when
-    the frame starts with byte 0 and the schema id, every field decodes
-    (in-range varints, lengths inside the value, valid UTF-8, a union branch
-    of 0 or 1) and no bytes are left over.  Fields of undecodable values are
-    null.
-
-    A first chain of small projections walks the value field by field and
-    records only where each field starts and how long it is (a length of -1
-    marks a null union branch), so each step copies a few longs.  The field
-    values are then cut out of the value in a few wide projections.  No
-    per-row Python is involved.
-    """
-    key = (id(df.sparkSession.sparkContext), contract, schema_id, value, decoded)
-    if key not in _PROGRAMS:
-        _PROGRAMS[key] = _decode_program(contract, schema_id, value, decoded)
-    out = df
-    for step in _PROGRAMS[key]:
-        out = codegen_barrier(out) if step is None else out.withColumns(step)
-    return out.drop(*[c for c in out.columns if c.startswith("_dec_")])
-
-
-def _decode_program(contract: Contract, schema_id: int, value: str, decoded: str) -> list:
-    """The decoder as a list of projections (dicts of new columns); None marks a stage barrier.
-
-    The columns refer to each other by name only, so one program serves every
-    DataFrame decoded with the same contract.
+    Adds one column per contract field plus the boolean ``decoded`` (see
+    :func:`railyard.functions.binary.decode_records`).  Fields of undecodable
+    values are null.  Only the value travels to Python.
     """
-    steps: list = []
-    v = F.col(value)
-    n = F.col("_dec_len")
-    p = F.col("_dec_pos")
-    ok = F.col("_dec_ok")
-    header = B.frame_header(schema_id)
-    steps.append({
-        "_dec_len": F.coalesce(F.octet_length(v).cast("long"), F.lit(0).cast("long")),
-        "_dec_ok": F.coalesce(v.substr(1, 5) == F.lit(bytearray(header)), F.lit(False)),
-        "_dec_pos": F.lit(6).cast("long"),
-    })
-    firsts = {id(g[0]) for g in _stages(contract.fields)[1:]}
-    for i, f in enumerate(contract.fields):
-        if id(f) in firsts:
-            steps.append(None)
-        start, size = f"_dec_s{i}", f"_dec_l{i}"
-        present = F.lit(True)
-        if f.nullable:
-            _varint_steps(steps, v, p, n)
-            cnt, branch = F.col("_dec_cnt"), B.unzigzag(F.col("_dec_z"))
-            good = F.coalesce(ok & cnt.isNotNull() & (p + cnt - 1 <= n) & branch.isin(0, 1), F.lit(False))
-            steps.append({
-                "_dec_ok": good,
-                "_dec_present": F.coalesce(branch == 1, F.lit(False)),
-                "_dec_pos": F.when(good, p + cnt).otherwise(n + 1),
-            })
-            present = F.col("_dec_present")
-        if f.kind == "string":
-            _varint_steps(steps, v, p, n)
-            cnt, length = F.col("_dec_cnt"), B.unzigzag(F.col("_dec_z"))
-            begin = p + cnt
-            good = F.coalesce(cnt.isNotNull() & (length >= 0) & (begin + length - 1 <= n), F.lit(False))
-            take = present & ok & good
-            steps.append({
-                start: F.when(take, begin),
-                size: F.when(take, length).otherwise(F.lit(-1).cast("long")),
-                "_dec_ok": F.when(present, ok & good).otherwise(ok),
-                "_dec_pos": F.when(take, begin + length).when(present, n + 1).otherwise(p),
-            })
-        elif f.kind in ("double", "float"):
-            width = 8 if f.kind == "double" else 4
-            take = present & ok & (p + width - 1 <= n)
-            steps.append({
-                start: F.when(take, p),
-                size: F.when(take, F.lit(width).cast("long")).otherwise(F.lit(-1).cast("long")),
-                "_dec_ok": F.when(present, take).otherwise(ok),
-                "_dec_pos": F.when(take, p + width).when(present, n + 1).otherwise(p),
-            })
-        elif f.kind == "int":
-            _varint_steps(steps, v, p, n)
-            cnt, z = F.col("_dec_cnt"), F.col("_dec_z")
-            good = F.coalesce(ok & cnt.isNotNull() & (p + cnt - 1 <= n) & (z < F.lit(1 << 32)), F.lit(False))
-            take = present & good
-            steps.append({
-                start: F.when(take, B.unzigzag(z)),
-                size: F.when(take, F.lit(0).cast("long")).otherwise(F.lit(-1).cast("long")),
-                "_dec_ok": F.when(present, good).otherwise(ok),
-                "_dec_pos": F.when(take, p + cnt).when(present, n + 1).otherwise(p),
-            })
-        else:
-            raise ValueError(f"unsupported field type {f.kind}")
-    steps.append({"_dec_ok": ok & (p == n + 1)})
-    steps.append(None)
-    # Cut the values out, a few fields per fused stage.
-    for j, group in enumerate(_stages(contract.fields)):
-        if j:
-            steps.append(None)
-        cols = {}
-        for f in group:
-            i = contract.fields.index(f)
-            s_, l_ = F.col(f"_dec_s{i}"), F.col(f"_dec_l{i}")
-            usable = ok & (l_ >= 0)
-            if f.kind == "string":
-                cols[f.name] = F.when(usable, v.substr(s_.cast("int"), l_.cast("int")).cast("string"))
-            elif f.kind == "int":
-                cols[f.name] = F.when(usable, s_).cast("int")
-            else:
-                width = 8 if f.kind == "double" else 4
-                cols[f.name] = F.when(usable, B.fixed_hex_be(v, s_, width))
-        steps.append(cols)
-        hexed = {f.name: (B.double_from_hex(F.col(f.name)) if f.kind == "double" else B.float_from_hex(F.col(f.name)))
-                 for f in group if f.kind in ("double", "float")}
-        if hexed:
-            steps.append(hexed)
-        valid = None
-        for f in group:
-            if f.kind == "string":
-                check = F.col(f.name).isNull() | F.is_valid_utf8(F.col(f.name))
-                valid = check if valid is None else valid & check
-        if valid is not None:
-            steps.append({"_dec_ok": ok & valid})
-    # The partition-id term is always true; it marks the result
-    # nondeterministic so that the optimizer does not push later filters
-    # through the projection chain, which would inline every intermediate
-    # position into one exponentially large condition.
-    steps.append({decoded: ok & (F.spark_partition_id() >= 0)})
-    steps.append({f.name: F.when(F.col(decoded), F.col(f.name)) for f in contract.fields})
-    return steps
+    share_library(df.sparkSession)
+    record = T.StructType([*contract.struct().fields, T.StructField("decoded", T.BooleanType())])
+
+    @F.arrow_udf(record)
+    def decode(values: pa.Array) -> pa.Array:
+        columns, ok = decode_records(contract, schema_id, values)
+        return pa.StructArray.from_arrays([*columns, pa.array(ok)], names=record.names)
+
+    # Marked nondeterministic, so that a later filter on the result does not decode a second time.
+    rows = df.withColumn("_record", decode.asNondeterministic()(F.col(value)))
+    kept = [c for c in df.columns if c not in (*contract.names, decoded)]
+    return rows.select(*kept, *[F.col("_record")[n].alias(n) for n in contract.names], F.col("_record")["decoded"].alias(decoded))

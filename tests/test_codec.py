@@ -3,12 +3,13 @@
 import math
 import struct
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from railyard.contracts import ORDER, PRODUCT, SHIPMENT, Contract, Field
-from railyard.functions import binary as B
+from railyard.functions.binary import decode_records, encode_records
 from railyard.operators.messages import decode_values, encode_messages
 from tests.avro_model import decode as py_decode
 from tests.avro_model import encode as py_encode
@@ -16,22 +17,21 @@ from tests.avro_model import encode as py_encode
 TWO = Contract("t", (Field("a", "int"), Field("b", "string", nullable=True)))
 
 
-def test_small_record_body(spark):
-    df = spark.createDataFrame([(9, "ab")], "a int, b string")
-    body = df.select(B.encode_record(TWO).alias("v")).first().v
-    assert bytes(body) == bytes.fromhex("1202046162")
+def test_small_record_body():
+    value = encode_records(TWO, 1, [pa.array([9, None]), pa.array(["ab", "c"])])
+    assert value.to_pylist() == [bytes.fromhex("00000000011202046162"), None]
 
 
-def test_doubles_and_floats_bit_exact(spark):
+def test_doubles_and_floats_bit_exact():
     vals = [0.0, -0.0, 1.0, -2.5, 5e-324, -1e-310, 2.2250738585072014e-308, 1.7976931348623157e308,
             float("inf"), float("-inf"), 0.1, 123.456, 85.85, 1e-45]
-    df = spark.createDataFrame([(v,) for v in vals], "x double")
-    rows = df.select("x", F.unhex(B.double_hex(F.col("x"))).alias("d"),
-                     F.unhex(B.float_hex(F.col("x"))).alias("f")).collect()
-    for r in rows:
-        assert bytes(r.d) == struct.pack("<d", r.x)
-        if abs(r.x) < 3e38 or math.isinf(r.x):
-            assert bytes(r.f) == struct.pack("<f", r.x)
+    for kind, code in (("double", "<d"), ("float", "<f")):
+        fit = [v for v in vals if kind == "double" or abs(v) < 3e38 or math.isinf(v)]
+        one = Contract("t", (Field("x", kind),))
+        values = encode_records(one, 1, [pa.array(fit)])
+        assert [v[5:] for v in values.to_pylist()] == [struct.pack(code, v) for v in fit]
+        columns, ok = decode_records(one, 1, values)
+        assert ok.all() and [struct.pack(code, v) for v in columns[0].to_pylist()] == [struct.pack(code, v) for v in fit]
 
 
 text = st.text(alphabet=st.characters(blacklist_categories=["Cs"]), max_size=300)
@@ -39,7 +39,7 @@ maybe_text = st.one_of(st.none(), text)
 number = st.floats(allow_nan=False, width=64)
 
 
-@settings(max_examples=3, deadline=None)
+@settings(max_examples=10, deadline=None)
 @given(st.lists(st.fixed_dictionaries({
     f.name: (number if f.kind == "double" and not f.nullable else
              st.one_of(st.none(), number) if f.kind == "double" else

@@ -1,4 +1,4 @@
-"""Physical plans: filters reach the scan, scans read only needed columns, no Python on executors."""
+"""Physical plans: filters reach the scan, scans read only needed columns, Python only for decoding messages."""
 
 import datetime as dt
 
@@ -35,9 +35,14 @@ def test_rankings_read_few_columns_and_aggregate_partially(spark, small):
 
 def test_no_python_in_job_plans(spark, small):
     jobs = [T.conformed_trips(spark, small), T.enriched_trips(spark, small), T.route_delay_from_rows(spark, small),
-            T.vehicle_partitions(spark, small), O.typed_orders(spark, small), O.order_message_rejects(spark, small),
-            P.transformed_product_rows(spark, small), P.table_as_of(spark, small), TP.delivery_audit(spark, small),
-            T.decoded_trip_messages(spark, small)]
+            T.vehicle_partitions(spark, small), O.typed_orders(spark, small),
+            P.transformed_product_rows(spark, small), P.table_as_of(spark, small), T.decoded_trip_messages(spark, small)]
     for df in jobs:
         p = plan(df)
         assert not any(n in p for n in PYTHON_NODES), p[:500]
+
+
+def test_each_topic_is_decoded_once(spark, small):
+    for df, topics in ((O.order_message_rejects(spark, small), 1), (TP.delivery_audit(spark, small), 2)):
+        p = plan(df)
+        assert p.count("ArrowEvalPython") == topics and "BatchEvalPython" not in p, p[:500]
