@@ -35,6 +35,16 @@ def changed_since(table: DataFrame, cursor: dt.datetime | None, ts_col: str = TS
     return table.where(F.col(ts_col) > ts_literal(cursor))
 
 
+def due_rows(table: DataFrame, last_poll: int, cursor: dt.datetime | None, ts_col: str = TS) -> DataFrame:
+    """What the next poll sends: every row at first, then what is stamped after the cursor.
+
+    Rows without a time go with the first poll only; see :func:`write_poll` for those that come later.
+    """
+    if last_poll and cursor is None:
+        return table.where(F.col(ts_col).isNotNull())
+    return changed_since(table, cursor, ts_col)
+
+
 def number_changes(rows: DataFrame, ts_col: str = TS, key: str = "id") -> DataFrame:
     """Add ``seq``: 0, 1, 2, ... in ascending (timestamp, key)."""
     return number_rows(rows, [F.col(ts_col).asc(), F.col(key).asc()], name="seq")
@@ -80,19 +90,24 @@ def write_poll(table: DataFrame, state: str, out: str, lookback: dt.timedelta |
     """Write the next poll's rows to ``out/poll=N``; returns (N, rows as written, new cursor).
 
     Nothing is saved to the state here: until :func:`commit_poll` runs, a
-    rerun computes the same poll again and replaces this output.
+    rerun computes the same poll again and replaces this output.  With a
+    look-back, rows without a time are also looked at in every poll, and each
+    is sent once.
     """
     spark = table.sparkSession
     store = CursorStore(spark, state)
     last_poll, cursor = store.last()
     poll = last_poll + 1
-    if lookback is None or cursor is None:
-        rows = changed_since(table, cursor, ts_col)
+    if lookback is None:
+        rows = due_rows(table, last_poll, cursor, ts_col)
     else:
-        rows = changed_since(table, cursor - lookback, ts_col)
+        rows = table
+        if cursor is not None:
+            rows = table.where((F.col(ts_col) > ts_literal(cursor - lookback)) | F.col(ts_col).isNull())
         sent = store.sent(last_poll)
         if sent is not None:
-            rows = rows.join(sent, [key, ts_col], "left_anti")
+            sent = sent.select(F.col(key).alias("_key"), F.col(ts_col).alias("_at"))
+            rows = rows.join(sent, (F.col(key) == F.col("_key")) & F.col(ts_col).eqNullSafe(F.col("_at")), "left_anti")
     target = f"{out}/poll={poll}"
     number_changes(rows, ts_col, key).write.mode("overwrite").parquet(target)
     written = spark.read.parquet(target)
@@ -104,13 +119,14 @@ def commit_poll(spark: SparkSession, state: str, poll: int, written: DataFrame,
                 key: str = "id", ts_col: str = TS) -> None:
     """Save the cursor (and, with a look-back, the versions sent inside the window) after a poll."""
     store = CursorStore(spark, state)
-    if lookback is not None and new_cursor is not None:
-        window_start = ts_literal(new_cursor - lookback)
+    if lookback is not None:
         versions = written.select(key, ts_col)
         prior = store.sent(poll - 1)
         if prior is not None:
             versions = versions.unionByName(prior.select(key, ts_col))
-        store.save_sent(poll, versions.where(F.col(ts_col) > window_start).distinct())
+        if new_cursor is not None:
+            versions = versions.where((F.col(ts_col) > ts_literal(new_cursor - lookback)) | F.col(ts_col).isNull())
+        store.save_sent(poll, versions.distinct())
     store.save(poll, new_cursor)
 
 

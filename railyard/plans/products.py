@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railyard.contracts import PRODUCT, PRODUCT_SCHEMA_ID, PRODUCT_TOPIC
-from railyard.operators.changes import CursorStore, apply_changes, capture_poll, changed_since, next_cursor
+from railyard.operators.changes import CursorStore, apply_changes, capture_poll, changed_since, due_rows, next_cursor
 from railyard.operators.messages import encode_messages
 from railyard.operators.products import PRODUCT_FIELDS, transform_products, unsendable_reason, wire_rows
 from railyard.session import work_dir
@@ -66,7 +66,7 @@ def publish_first_poll(table: DataFrame, root: str, schema_id: int = PRODUCT_SCH
     store = CursorStore(spark, f"{root}/state")
     last_poll, cursor = store.last()
     poll = last_poll + 1
-    rows = changed_since(table, cursor)
+    rows = due_rows(table, last_poll, cursor)
     from railyard.operators.changes import number_changes
     # A poll that was captured but not finished is sent again as it was.
     numbered = spark.read.parquet(write_batch(number_changes(rows), f"{root}/polls", poll))

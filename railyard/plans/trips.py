@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-import hashlib
+from datetime import datetime
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,13 +14,15 @@ from railyard.functions.ids import key_partition
 from railyard.operators import analytics as A
 from railyard.operators.messages import decode_values, drop_empty, encode_messages
 from railyard.operators.numbering import number_rows
-from railyard.operators.trips import enrich_trips, prepare_trips, with_document_id
+from railyard.operators.trips import RAW_RENAMES, enrich_trips, prepare_trips, with_document_id
 from railyard.session import work_dir
+from railyard.sinks import loads
 from railyard.sinks.files import materialize, write_batch
 from railyard.sinks.topics import delivery_report, publish, read_topic
-from railyard.sources.files import table_scan, with_source_position
+from railyard.sources.files import csv_rows, file_versions, table_scan, with_source_position
 
 POSITION = ["source_file", "source_row"]
+SOURCE = [*POSITION, "source_version"]
 POSITION_COLUMNS = ["topic", "partition", "offset"]
 PARTITIONS = 12
 
@@ -67,20 +70,43 @@ def enriched_trips(spark: SparkSession, tables: str) -> DataFrame:
 
 # -------------------------------------------------------------- ingesting
 
-def ingest_trip_rows(raw: DataFrame, collection_dir: str, reject_dir: str) -> DataFrame:
+def ingest_trip_rows(raw: DataFrame, collection_dir: str, reject_dir: str, files: DataFrame | None = None) -> DataFrame:
     """Load raw trip rows (with source positions) into a trip collection.
 
     Conform, reject, enrich, and give each trip a stable ``_id`` from its
-    source file and row.  The load is written under a name derived from its
-    input files, so rerunning it on the same input replaces its own output
-    instead of storing the trips twice.  Returns the stored trips.
+    source file and row.  Only files that are new or changed since they were
+    loaded are stored, a changed one in place of its earlier trips, so a rerun
+    adds nothing.  ``files`` lists the files behind ``raw`` if that is cheaper
+    than reading them from it.  Returns the whole collection.
     """
-    good, rejects = prepare_trips(raw, keep=POSITION)
+    spark = raw.sparkSession
+    files = raw if files is None else files
+    good, rejects = prepare_trips(raw, keep=SOURCE)
     trips = with_document_id(enrich_trips(good), F.col("source_file"), F.col("source_row"))
-    load = hashlib.sha256("\n".join(sorted(raw.inputFiles())).encode()).hexdigest()[:16]
-    write_batch(rejects.drop(*POSITION), reject_dir, load)
-    write_batch(trips.select(*TRIP_STORED_COLUMNS), collection_dir, load)
-    return raw.sparkSession.read.parquet(f"{collection_dir}/batch_id={load}")
+    for rows, folder in ((rejects, reject_dir), (trips.select(*TRIP_STORED_COLUMNS, *loads.FILE), collection_dir)):
+        due = loads.files_to_load(spark, files, folder)
+        if load := loads.load_name(due):
+            loads.write_load(rows, due, folder, load)
+    return loads.loaded_rows(spark, collection_dir).select(*TRIP_STORED_COLUMNS)
+
+
+def ingest_trip_folder(spark: SparkSession, folder: str, collection_dir: str, reject_dir: str) -> DataFrame:
+    """Load the new and changed CSV files of a growing folder; see :func:`ingest_trip_rows`."""
+    files = file_versions(spark, folder)
+    due = loads.files_to_load(spark, files, collection_dir).union(loads.files_to_load(spark, files, reject_dir))
+    oldest = due.agg(F.min(F.split("source_version", "-")[0].cast("long"))).first()[0]
+    if oldest is None:
+        return loads.loaded_rows(spark, collection_dir).select(*TRIP_STORED_COLUMNS)
+    # Files older than every due one are not even opened.
+    zone = ZoneInfo(spark.conf.get("spark.sql.session.timeZone"))
+    after = datetime.fromtimestamp(oldest // 1_000_000 - 2, zone).strftime("%Y-%m-%dT%H:%M:%S")
+    raw = csv_rows(spark, folder, SHIPMENT.names, RAW_RENAMES, after)
+    return ingest_trip_rows(raw, collection_dir, reject_dir, files)
+
+
+def trip_rejects(spark: SparkSession, reject_dir: str) -> DataFrame:
+    """Every refused row of the loaded files, with the reason."""
+    return loads.loaded_rows(spark, reject_dir).select("BookingID", "vehicle_no", "supplierID", "reason")
 
 
 def ingested_trips(spark: SparkSession, tables: str) -> DataFrame:

@@ -26,6 +26,13 @@ def write_delta(winners: DataFrame, table: str, batch_id: int) -> None:
     write_batch(winners, f"{table}/deltas", batch_id)
 
 
+def next_batch(spark: SparkSession, table: str) -> int:
+    """The first batch id after all that the table holds."""
+    if not path_exists(spark, f"{table}/deltas"):
+        return 0
+    return spark.read.parquet(f"{table}/deltas").agg(F.coalesce(F.max("batch_id") + 1, F.lit(0))).first()[0]
+
+
 def _newest_version(spark: SparkSession, table: str) -> int | None:
     folder = f"{table}/versions"
     if not path_exists(spark, folder):

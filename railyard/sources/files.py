@@ -6,10 +6,15 @@ cell means; nothing is inferred by the reader.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from railyard.executors import share_library
+
 # Options that read back what a double-quote-escaping CSV writer wrote:
 # doubled quotes inside quoted cells, quoted commas and line breaks.  A quoted
 # empty cell stays an empty string; an unquoted empty cell is null.
@@ -53,15 +58,63 @@ def csv_stream(spark: SparkSession, path: str, columns: list[str],
 
 
 def with_source_position(df: DataFrame) -> DataFrame:
-    """Add ``source_file`` and ``source_row``: where each row sits in its file.
+    """Add ``source_file``, ``source_version`` and ``source_row`` to a Parquet table's rows.
+
+    File and row identify a source row across reruns; the version changes with the file.
+    For CSV files see :func:`csv_rows`.
+    """
+    return df.withColumns({**_file_columns(), "source_row": F.col("_metadata.row_index")})
+
+
+def _file_columns() -> dict[str, Column]:
+    """A file's path and its version: modification time and size, later versions sorting last."""
+    changed = F.unix_micros(F.col("_metadata.file_modification_time")).cast("string")
+    return {"source_file": F.col("_metadata.file_path"),
+            "source_version": F.concat_ws("-", F.lpad(changed, 17, "0"), F.col("_metadata.file_size").cast("string"))}
+
+
+def file_versions(spark: SparkSession, path: str) -> DataFrame:
+    """``source_file`` and ``source_version`` of every file in a folder, without reading them."""
+    return spark.read.format("binaryFile").load(path).select(*[c.alias(n) for n, c in _file_columns().items()])
+
+
+def csv_rows(spark: SparkSession, path: str, columns: list[str], renames: dict[str, str] | None = None,
+             modified_after: str | None = None, max_columns: int = 100) -> DataFrame:
+    """Rows of headed CSV files with every cell as text, matched to ``columns`` by each file's own header.
 
-    Parquet exposes the row index; for other formats the position within the
-    read split is used.  Together they identify a source row across reruns.
+    ``renames`` maps header names to column names.  Columns that a file lacks
+    are null, others are left out.  Adds the source columns of
+    :func:`with_source_position`.  Cells may hold line breaks, so one task
+    reads a file from its start; large inputs should be many files.
+    ``modified_after`` (``yyyy-MM-ddTHH:mm:ss``) passes over older files.
     """
-    return df.withColumns({
-        "source_file": F.col("_metadata.file_path"),
-        "source_row": F.col("_metadata.row_index"),
-    })
+    share_library(spark)
+    cells = [f"_c{i}" for i in range(max_columns)]
+    options = {**CSV_OPTIONS, "header": "false"} | ({"modifiedAfter": modified_after} if modified_after else {})
+    rows = spark.read.options(**options).schema(text_schema(cells)).csv(path)
+    source = ["source_file", "source_version"]
+
+    def match(batches):
+        file, header, row = None, {}, 0
+        for batch in batches:
+            files = batch.column(0)
+            ends = [*(np.flatnonzero(pc.not_equal(files[1:], files[:-1]).to_numpy(zero_copy_only=False)) + 1), len(batch)] if len(batch) else []
+            start = 0
+            for end in ends:
+                part = batch.slice(start, end - start)
+                start = end
+                if part.column(0)[0].as_py() != file:
+                    file, row = part.column(0)[0].as_py(), 0
+                    names = [part.column(i + 2)[0].as_py() for i in range(max_columns)]
+                    header = {(renames or {}).get(n, n): i + 2 for i, n in enumerate(names) if n is not None}
+                    part = part.slice(1)
+                found = [part.column(header[c]) if c in header else pa.nulls(len(part), pa.string()) for c in columns]
+                yield pa.RecordBatch.from_arrays([*found, part.column(0), part.column(1), pa.array(np.arange(row, row + len(part)))],
+                                                 names=[*columns, *source, "source_row"])
+                row += len(part)
+
+    schema = T.StructType([*text_schema([*columns, *source]).fields, T.StructField("source_row", T.LongType())])
+    return rows.select(*[c.alias(n) for n, c in _file_columns().items()], *cells).mapInArrow(match, schema)
 
 
 def table_scan(spark: SparkSession, path: str) -> DataFrame:

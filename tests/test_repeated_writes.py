@@ -1,6 +1,8 @@
 """Writing to a target that already holds data, and text that only looks well formed."""
 
+import csv
 import datetime as dt
+import os
 from decimal import Decimal
 
 import pytest
@@ -9,7 +11,9 @@ from pyspark.sql import functions as F
 from railyard.functions.cells import parse_number
 from railyard.functions.ids import canonical_uuid
 from railyard.functions.times import iso_timestamp, parse_timestamp
-from railyard.plans import products
+from railyard.contracts import SHIPMENT
+from railyard.operators.changes import capture_poll
+from railyard.plans import orders, products, trips
 from railyard.sinks.topics import publish, read_topic
 from railyard.streaming.runner import batch_name
 
@@ -54,3 +58,58 @@ def test_iso_timestamps_ignore_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert texts == ("2025-03-30T02:30:00", "2025-03-30T02:30:00.050000")
+
+
+def _trip_file(path, numbers, names):
+    """A made-up trip file with the given column order; every fifth trip lacks its start date."""
+    with open(path, "w", newline="") as f:
+        w = csv.writer(f)
+        w.writerow(["Material Shipped" if n == "Material_Shipped" else n for n in names])
+        for i in numbers:
+            cells = {"BookingID": f"b{i}", "Material_Shipped": 'a "b",\nc', "trip_start_date": "" if i % 5 == 0 else "2025-01-01 00:00:00"}
+            w.writerow([cells.get(n, "x") for n in names])
+
+
+def test_growing_folder_stores_every_row_once(spark, scratch):
+    folder = f"{scratch}/in"
+    os.mkdir(folder)
+    names = [*SHIPMENT.names, "Remarks"]
+    load = lambda: {r.BookingID: r for r in _once(trips.ingest_trip_folder(spark, folder, f"{scratch}/trips", f"{scratch}/rejects").collect())}
+    expected = lambda n: {f"b{i}" for i in range(n) if i % 5}
+    _trip_file(f"{folder}/one.csv", range(10), names)
+    _trip_file(f"{folder}/two.csv", range(10, 15), names)
+    first = load()
+    assert set(first) == expected(15) and first["b1"].Material_Shipped == 'a "b",\nc'
+    _trip_file(f"{folder}/three.csv", range(20, 30), names[::-1])
+    assert set(load()) == expected(15) | expected(30) - expected(20)
+    _trip_file(f"{folder}/two.csv", range(10, 20), names)
+    for _ in range(2):
+        last = load()
+        assert set(last) == expected(30) and all(last[f"b{i}"]._id == first[f"b{i}"]._id for i in (1, 9))
+        assert sorted(r.BookingID for r in trips.trip_rejects(spark, f"{scratch}/rejects").collect()) == ["b0", "b10", "b15", "b20", "b25", "b5"]
+
+
+def _once(rows):
+    assert len({r._id for r in rows}) == len({r.BookingID for r in rows}) == len(rows)
+    return rows
+
+
+def test_second_order_load_updates_the_table(spark, scratch, small):
+    raw = orders.with_source_position(orders.raw_order_rows(spark, small))
+    args = f"{scratch}/table", f"{scratch}/rejects"
+    first = sorted(orders.load_order_rows(raw, *args).collect())
+    later = raw.withColumns({"order_status": F.lit("late"), "source_version": F.lit("9")})
+    second = orders.load_order_rows(later, *args).collect()
+    assert len(second) == len(first) and {r.order_status for r in second} == {"late"}
+    assert {r.order_status for r in orders.load_order_rows(raw, *args).collect()} == {"late"}
+
+
+@pytest.mark.parametrize("lookback", [None, dt.timedelta(seconds=5)])
+def test_rows_without_a_time_are_sent_once(spark, scratch, lookback):
+    schema = "id long, name string, category string, price decimal(10,2), last_updated timestamp_ntz"
+    rows = [(i, "n", "Toys", Decimal(10), None) for i in range(3)] + [(9, "n", "Toys", Decimal(10), dt.datetime(2025, 1, 1))]
+    sent = []
+    for n in (3, 4, 4):
+        _, poll = capture_poll(spark.createDataFrame(rows[:n], schema), f"{scratch}/state", f"{scratch}/polls", lookback)
+        sent.append(sorted(r.id for r in poll.collect()))
+    assert sent == [[0, 1, 2], [9], []]
