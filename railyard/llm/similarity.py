@@ -4,8 +4,8 @@ Two similar sets differ in few shingles. Many global orders of the shingles are
 used, each putting another slice of them first; the prefix of a set under an
 order is its part of that slice. There are more orders than a similar pair has
 differences, so such a pair has whole prefixes in common under several of them.
-Documents that share enough prefixes gather in groups, and only within a group are sets
-compared, by counting for all of them at once what every two share.
+Documents of neighbouring sizes that share enough prefixes gather in groups, and only within
+a group are sets compared, by counting for all of them at once what every two share.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from railyard.llm.components import components
 from railyard.llm.steps import join_side, stored
 from railyard.llm.text import mix, shingle_sets
 
-BLOCK_ROWS, BLOCK_SHINGLES = 2048, 2 << 20
+BLOCK_ROWS, BLOCK_SHINGLES = 2048, 1 << 20
 _DEPTH = 6
 _KEYED = ["key", "set_id", "part", "needed"]
 
@@ -75,14 +75,15 @@ def prefix_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys, axis=1)
 
 
-def _sketch(words: int):
+def _sketch(words: int, percent: int):
     def run(batches):
         for batch in batches:
             sets = [(len(s), set_key(s) if len(s) else None) for s in shingle_sets(batch.column(1), words)]
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array([n for n, _ in sets], pa.int64()),
-                pa.array([None if k is None else int(k.astype(np.int64)) for _, k in sets], pa.int64())],
-                names=["doc_id", "n_shingles", "set_id"])
+                pa.array([None if k is None else int(k.astype(np.int64)) for _, k in sets], pa.int64()),
+                pa.array([size_levels(percent, n)[0] for n, _ in sets], pa.int64())],
+                names=["doc_id", "n_shingles", "set_id", "level"])
     return run
 
 
@@ -185,19 +186,20 @@ def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
 def _compare(words: int, percent: int):
     """Compare the sets of one block pair; return each with its links and the first set it hangs together with."""
     def run(table: pa.Table) -> pa.Table:
-        ids, side, copies = (table[c].to_numpy() for c in ("set_id", "side", "copies"))
-        blocks = table["blocks"].to_numpy()
+        ids, side, copies, top = (table[c].to_numpy() for c in ("set_id", "side", "copies", "top"))
         shingles = list(shingle_sets(table["text"].combine_chunks(), words))
         right = np.array([len(s) > 0 and set_key(s).astype(np.int64) == i for s, i in zip(shingles, ids)], bool)
         _, once = np.unique(np.where(right, ids, -1), return_index=True)  # a doc_id may stand for several texts
         rows = once[right[once]]
-        ids, side, copies, shingles = ids[rows], side[rows], copies[rows], [shingles[i] for i in rows]
+        ids, side, copies, top, shingles = ids[rows], side[rows], copies[rows], top[rows], [shingles[i] for i in rows]
         n = np.array([len(s) for s in shingles], np.int64)
         common = shared_counts(shingles)
         linked = np.zeros(common.shape, bool)
         for i in range(0, len(ids), 256):
             linked[i:i + 256] = common[i:i + 256].astype(np.int64) * (100 + percent) >= percent * (n[i:i + 256, None] + n[None, :])
         np.fill_diagonal(linked, False)
+        # Two sets of the lower level are compared in that level's own groups.
+        linked &= top[:, None] | top[None, :]
         if (side != side[0]).any():
             linked &= side[:, None] != side[None, :]
         links = linked @ copies.astype(np.float64)
@@ -208,7 +210,7 @@ def _compare(words: int, percent: int):
                 while (front := front & (first < 0)).any():
                     first[front] = i
                     front = linked[front].any(axis=0)
-        return pa.table({"set_id": ids, "first": ids[first], "links": links.astype(np.int64), "blocks": blocks[:len(ids)]})
+        return pa.table({"set_id": ids, "first": ids[first], "links": links.astype(np.int64)})
     return run
 
 
@@ -226,36 +228,38 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     rows are documents of their own. Other columns are ignored. An empty table gives no rows.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    sets = stored(docs.mapInArrow(_sketch(words), "doc_id long, n_shingles long, set_id long"), "shingle-sets")
+    sets = stored(docs.mapInArrow(_sketch(words, percent), "doc_id long, n_shingles long, set_id long, level long"), "shingle-sets")
     distinct = (sets.where("set_id is not null").groupBy("set_id")
-                .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.max("n_shingles").alias("n")))
+                .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.max("n_shingles").alias("n"), F.max("level").alias("level")))
 
     schema = ", ".join(f"{c} long" for c in _KEYED)
     keyed = docs.select("text").mapInArrow(_prefixes(words, percent), schema)
     met = stored(keyed.repartition("key").sortWithinPartitions("key", "set_id").mapInArrow(_met, schema), "shared-prefixes")
     # A set that shares too few prefixes, whoever with, is similar to none.
     enough = met.groupBy("set_id", "part").agg(F.count("*").alias("n"), F.max("needed").alias("needed")).where("n >= needed")
-    near = (met.join(enough.select("set_id", "part"), ["set_id", "part"]).select("key", "set_id")
-            .repartition("key").sortWithinPartitions("key", "set_id").mapInArrow(_neighbours, "a long, b long"))
+    # A set stands once in its own level and once in the next, so that chains of groups end there.
+    node = F.xxhash64("set_id", F.shiftright("part", 3)).alias("node")
+    near = (met.join(enough.select("set_id", "part"), ["set_id", "part"]).select("key", node)
+            .repartition("key").sortWithinPartitions("key", "node").mapInArrow(_neighbours, "a long, b long"))
     groups = components(near)
 
-    members = distinct.join(groups.withColumnRenamed("node", "set_id"), "set_id")
+    members = (distinct.withColumn("in", F.explode(F.array("level", F.col("level") + 1)))
+               .withColumn("top", F.col("in") == F.col("level")).withColumn("node", F.xxhash64("set_id", "in"))
+               .join(groups, "node"))
     blocks = F.greatest(F.ceil(F.count("*") / BLOCK_ROWS), F.ceil(F.sum("n") / BLOCK_SHINGLES)).cast("int")
-    sizes = members.groupBy("component").agg(blocks.alias("blocks"))
+    sizes = members.groupBy("component").agg(blocks.alias("blocks"), F.max("top").alias("_needed")).where("_needed").drop("_needed")
     own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
     # Every two blocks of a large group meet once; a group of one block is compared once.
     members = stored(members.join(sizes, "component").withColumn("side", own)
                      .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-                     .select("doc_id", "set_id", "copies", "component", "side", "blocks",
+                     .select("doc_id", "set_id", "copies", "top", "component", "side",
                              F.least("side", "other").alias("one"), F.greatest("side", "other").alias("two")), "candidates")
-    compared = stored(docs.join(join_side(members), "doc_id").select("component", "one", "two", "set_id", "side", "blocks", "copies", "text")
+    compared = stored(docs.join(join_side(members), "doc_id").select("component", "one", "two", "set_id", "side", "top", "copies", "text")
                       .groupBy("component", "one", "two")
-                      .applyInArrow(_compare(words, percent), "set_id long, first long, links long, blocks int"), "links")
+                      .applyInArrow(_compare(words, percent), "set_id long, first long, links long"), "links")
 
-    # A group of one block is settled; what the blocks of a larger group found is put together.
-    several = components(compared.where("blocks > 1").select(F.col("set_id").alias("a"), F.col("first").alias("b")))
-    joined = (compared.where("blocks = 1").select("set_id", F.col("first").alias("component"))
-              .union(several.select("node", "component")))
+    # What the blocks and levels found is put together.
+    joined = components(compared.select(F.col("set_id").alias("a"), F.col("first").alias("b"))).withColumnRenamed("node", "set_id")
     links = compared.groupBy("set_id").agg(F.sum("links").alias("links"))
     named = distinct.join(joined, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
