@@ -56,13 +56,13 @@ class Model:
 
 def train(texts: pa.Array, labels: np.ndarray, rounds: int = 6, rate: float = 2.0, l1: float = 8.0, l2: float = 0.0) -> Model:
     """Fit a model to labelled texts, in the order given. Features of a single text are left out."""
-    sets = [np.unique(f) for f in features(texts)]
-    seen, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets]), return_counts=True)
+    sets = [np.unique(f.astype(np.uint32)) for f in features(texts)]
+    seen, counts = np.unique(np.concatenate([np.zeros(0, np.uint32), *sets]), return_counts=True)
     seen = seen[counts > 1]
     columns = []
     for s in sets:
         at = np.minimum(np.searchsorted(seen, s), max(len(seen) - 1, 0))
-        columns.append(np.append(at[seen[at] == s] if len(seen) else at[:0], len(seen)))  # the last column is the bias
+        columns.append(np.append(at[seen[at] == s] if len(seen) else at[:0], len(seen)).astype(np.int32))  # the last column is the bias
     z, n = np.zeros(len(seen) + 1), np.zeros(len(seen) + 1)
     threshold = np.full(len(seen) + 1, l1)
     threshold[-1] = 0
@@ -78,7 +78,7 @@ def train(texts: pa.Array, labels: np.ndarray, rounds: int = 6, rate: float = 2.
             n[at] += gradient ** 2
     w = weights(np.arange(len(z)))
     used = np.flatnonzero(w[:-1])
-    return Model(seen[used], w[used], float(w[-1]))
+    return Model(seen[used].astype(np.uint64), w[used], float(w[-1]))
 
 
 def learn(docs: DataFrame, labels: DataFrame, limit: int = 12_000) -> Model:
