@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_ISO = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?\z"
+
 # yyyy-MM-dd, optionally followed by a space or T and HH:mm, HH:mm:ss or
 # HH:mm:ss with 1 to 6 fraction digits.  Calendar validity is checked by the
 # cast that follows.
@@ -33,3 +35,8 @@ def iso_timestamp(ts: Column) -> Column:
 def weekday_name(ts: Column) -> Column:
     """Full English weekday name, Monday to Sunday."""
     return F.date_format(ts, "EEEE")
+
+
+def parse_iso_timestamp(text: Column) -> Column:
+    """``yyyy-MM-ddTHH:mm:ss`` with up to six fraction digits as a time without zone; else null."""
+    return F.when(text.rlike(_ISO), text.try_cast("timestamp_ntz"))

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from railyard.contracts import PRODUCT, PRODUCT_SCHEMA_ID, PRODUCT_TOPIC
 from railyard.operators.changes import CursorStore, apply_changes, capture_poll, changed_since, due_rows, next_cursor
-from railyard.operators.messages import encode_messages
-from railyard.operators.products import PRODUCT_FIELDS, transform_products, unsendable_reason, wire_rows
+from railyard.functions.times import parse_iso_timestamp
+from railyard.operators.messages import POSITION, encode_messages
+from railyard.operators.products import PRODUCT_FIELDS, price_periods, transform_products, unsendable_reason, wire_rows
 from railyard.session import work_dir
 from railyard.sinks.files import materialize, write_batch
 from railyard.sinks.topics import publish
@@ -121,3 +122,18 @@ def applied_changes(spark: SparkSession, tables: str) -> DataFrame:
 def table_as_of(spark: SparkSession, tables: str, moment: dt.datetime = AS_OF) -> DataFrame:
     """The product table as it stood at ``moment``."""
     return apply_changes(product_table(spark, tables), product_changes(spark, tables), as_of=moment)
+
+
+def price_history(spark: SparkSession, tables: str) -> DataFrame:
+    """The periods of unchanged price of every product, from the messages of the product topic.
+
+    Messages that do not decode or carry no valid time go to a reject table.
+    """
+    root = work_dir(spark, "product-prices")
+    dec = S.decode_product_messages(table_scan(spark, f"{tables}/product_messages.parquet"))
+    dec = materialize(dec.select(*POSITION, "timestamp", "decoded", "id", "price",
+                                 parse_iso_timestamp(F.col("last_updated")).alias("valid_from")), f"{root}/decoded")
+    reason = F.when(~F.col("decoded"), "malformed").when(F.col("valid_from").isNull(), "bad_timestamp")
+    dec = dec.withColumn("reason", reason)
+    dec.where("reason is not null").select(*POSITION, "reason").write.parquet(f"{root}/rejects")
+    return price_periods(dec.where("reason is null"), ["timestamp", "partition", "offset"])
