@@ -143,6 +143,18 @@ def test_repeated_passages(docs, nothing, texts):
     assert repeats.repeated_passages(nothing).count() == 0 and repeats.without_repeats(nothing).count() == 0
 
 
+def test_repeated_lines_go_whatever_their_length(spark):
+    """Invented pages with a notice below each."""
+    share_library(spark)
+    notice, menu = "All rights reserved by the people of this site", "home and news\nabout us all"
+    texts = [f"First page.\n{notice}\n\n{menu}\n\nIt was late. Rain fell on the old town.", f"Second page.\n{notice.upper()}\n\n{menu}",
+             "We left. Rain fell on the old town. Nobody saw us.", f"Third {notice}\nFirst page."]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = sorted((r.doc_id, texts[r.doc_id][r.start:r.start + r.length], r.words) for r in repeats.repeated_passages(rows).collect())
+    assert found == [(1, notice.upper(), 9), (1, menu, 6)]
+    assert {r.doc_id: r.text.strip() for r in repeats.without_repeats(rows).collect()} == dict(enumerate([texts[0], "Second page.", *texts[2:]]))
+
+
 def test_fingerprints_of_edited_texts(docs, nothing, texts):
     rows = fingerprints.half_edited(docs).orderBy("doc_id").withColumn("print", fingerprints.as_text(F.col("fingerprint"))).collect()
     plain = [t or "" for t in texts]
