@@ -1,7 +1,7 @@
 """Allowing or blocking pages by their URLs.
 
 Rules for hosts and paths come first. For the rest, every host gets a tree of path
-templates: segments that rarely recur become wildcards. From the leaves up, a branch
+templates: segments with few pages of their own become wildcards. From the leaves up, a branch
 whose share of blocked labels does not differ from its parent's is merged with it.
 What is left is blocked if its smoothed share of blocked labels is high.
 """
@@ -9,6 +9,7 @@ What is left is blocked if its smoothed share of blocked labels is high.
 from __future__ import annotations
 
 import string
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -43,32 +44,50 @@ def matching_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
     return found
 
 
-def template_purity(paths: DataFrame, depth: int = 3, constant_share: float = 0.05, min_count: int = 5, weight: float = 5.0) -> DataFrame:
-    """The share of blocked labels around each path.
+def path_templates(paths: DataFrame, min_count: int = 5, enough: int = 20) -> tuple[DataFrame, int]:
+    """paths with the `template` of each, and the number of levels in the longest template.
 
-    paths has one row for each `host` and `segments` (an array of `depth` path segments,
-    null where the path is shorter), with `pages`, `labelled` and `blocked`, the counts of
-    its pages. Returns `host`, `segments`, `template` and `purity`. The share is smoothed with `weight`
-    pages of the corpus-wide share.
+    A segment with `enough` pages stays, however large its host is. One with fewer, but
+    `min_count` at least, stays unless more than four times as many segments beside it
+    recur, as numbers of users or products do. Below a branch of fewer than `min_count`
+    pages, one wildcard stands for the rest of the path, so single long paths add no levels.
     """
-    rows = paths.withColumn("template", F.lit(""))
-    for level in range(depth):
-        segment = F.coalesce(F.get("segments", F.lit(level)), F.lit(""))
-        rows = rows.withColumn("segment", segment)
-        children = rows.groupBy("host", "template", "segment").agg(F.sum("pages").alias("n"))
-        parents = children.groupBy("host", "template").agg(F.sum("n").alias("all"))
-        constant = (children.join(parents, ["host", "template"])
-                    .where((F.col("n") >= min_count) & (F.col("n") >= constant_share * F.col("all")) | (F.col("segment") == ""))
+    rest = paths.withColumn("template", F.lit("")).withColumn("ends", F.size("segments") == 0)
+    ended, level = [], 0
+    while True:
+        rest = stored(rest, "url-templates")
+        ended.append(rest.where("ends").drop("ends"))
+        rest = rest.where("not ends").withColumn("segment", F.get("segments", F.lit(level)))
+        if rest.isEmpty():
+            break
+        level += 1
+        children = rest.groupBy("host", "template", "segment").agg(F.sum("pages").alias("n"))
+        branches = (children.groupBy("host", "template").agg(F.sum("n").alias("all"), F.count_if(F.col("n") >= min_count).alias("recurring"))
+                    .where(F.col("all") >= min_count))
+        constant = (children.where(F.col("n") >= min_count).join(branches, ["host", "template"])
+                    .where(F.col("n") >= F.least(F.lit(enough), F.col("recurring") / 4))
                     .select("host", "template", "segment", F.lit(True).alias("constant")))
-        rows = (rows.join(constant, ["host", "template", "segment"], "left")
-                .withColumn("template", F.when(F.col("segment") == "", F.col("template"))
-                            .otherwise(F.concat("template", F.lit("/"), F.when(F.col("constant"), F.col("segment")).otherwise("*"))))
-                .drop("constant", "segment"))
-    rows = stored(rows, "url-templates")
+        rest = (rest.join(constant, ["host", "template", "segment"], "left")
+                .join(branches.select("host", "template", F.lit(True).alias("large")), ["host", "template"], "left")
+                .withColumn("template", F.concat("template", F.lit("/"), F.when(F.col("constant"), F.col("segment")).otherwise("*")))
+                .withColumn("ends", F.col("large").isNull() | (F.size("segments") <= level))
+                .select(*paths.columns, "template", "ends"))
+    return reduce(DataFrame.unionByName, ended), level
+
+
+def template_purity(paths: DataFrame, weight: float = 5.0) -> DataFrame:
+    """The share of blocked labels around each path.
+
+    paths has one row for each `host` and `segments` (the array of all path segments),
+    with `pages`, `labelled` and `blocked`, the counts of its pages. Returns `host`,
+    `segments`, `template` and `purity`. The share is smoothed with `weight` pages of the
+    corpus-wide share.
+    """
+    rows, depth = path_templates(paths)
     leaves = rows.groupBy("host", "template").agg(F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"))
-    share = leaves.agg(F.coalesce(F.sum("blocked") / F.nullif(F.sum("labelled"), F.lit(0)), F.lit(0.0))).first()[0]
+    merged = stored(leaves.withColumn("branch", F.col("template")), "url-branches")
+    share = merged.agg(F.coalesce(F.sum("blocked") / F.nullif(F.sum("labelled"), F.lit(0)), F.lit(0.0))).first()[0]
 
-    merged = leaves.withColumn("branch", F.col("template"))
     for level in range(depth, 0, -1):
         deep = F.size(F.split("branch", "/")) - 1 == level
         up = F.when(deep, F.regexp_replace("branch", r"/[^/]*$", "")).otherwise(F.col("branch"))
@@ -79,14 +98,14 @@ def template_purity(paths: DataFrame, depth: int = 3, constant_share: float = 0.
         gap = F.abs(F.col("k") / F.greatest("n", F.lit(1)) - p)
         similar = (F.col("n") == 0) | (gap <= 1.96 * F.sqrt(p * (1 - p) / F.greatest("n", F.lit(1))))
         joined = own.join(whole, ["host", "parent"]).select("host", "branch", F.when(similar, F.col("parent")).otherwise(F.col("branch")).alias("to"))
-        merged = merged.drop("parent").join(joined, ["host", "branch"]).withColumn("branch", F.col("to")).drop("to")
+        merged = stored(merged.drop("parent").join(joined, ["host", "branch"]).withColumn("branch", F.col("to")).drop("to"), "url-branches")
     purity = (merged.groupBy("host", "branch")
               .agg(((F.sum("blocked") + weight * share) / (F.sum("labelled") + weight)).alias("purity")))
     named = merged.join(purity, ["host", "branch"]).select("host", "template", "purity")
     return rows.join(named, ["host", "template"]).select("host", "segments", "template", "purity")
 
 
-def judge_urls(pages: DataFrame, rules: list[Rule], threshold: float = 0.7, depth: int = 3) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: list[Rule], threshold: float = 0.7) -> DataFrame:
     """`page_id`, `host`, `path`, `rule`, `verdict`, `template` and `purity` for each row of pages.
 
     Pages that a rule fits get its verdict, and are the labels from which the templates of
@@ -97,11 +116,10 @@ def judge_urls(pages: DataFrame, rules: list[Rule], threshold: float = 0.7, dept
     host, path = host_and_path(F.col("url"))
     rows = pages.select("page_id", host.alias("host"), path.alias("path"))
     rows = rows.withColumn("_rule", matching_rule(F.col("host"), F.col("path"), rules))
-    parts = F.filter(F.split("path", "/"), lambda s: s != "")
-    rows = rows.withColumn("segments", F.slice(parts, 1, depth))
+    rows = rows.withColumn("segments", F.filter(F.split("path", "/"), lambda s: s != ""))
     blocked = F.col("_rule.verdict") == "block"
     counts = rows.groupBy("host", "segments").agg(F.count("*").alias("pages"), F.count("_rule").alias("labelled"), F.count_if(blocked).alias("blocked"))
-    judged = rows.join(template_purity(counts, depth), ["host", "segments"], "left")
+    judged = rows.join(template_purity(counts), ["host", "segments"], "left")
     learned = F.when(F.col("purity") >= threshold, "block").otherwise("allow")
     return judged.select("page_id", "host", "path", F.col("_rule.pattern").alias("rule"),
                          F.coalesce("_rule.verdict", learned).alias("verdict"), "template", "purity")

@@ -228,3 +228,19 @@ def test_urls(spark):
     table = spark.createDataFrame([(i, *p) for i, p in enumerate(pages)], "page_id long, url string")
     judged = urls.judge_urls(table, rules).where("rule is null").groupBy(F.split("path", "/")[1].alias("d"), "verdict").count().collect()
     assert {(r.d, r.verdict) for r in judged} == {("bad", "block"), ("good", "allow")}
+
+
+def test_url_sections_of_large_hosts_and_deep_paths(spark):
+    def verdicts(pages, rules):
+        table = spark.createDataFrame(list(enumerate(pages)), "page_id long, url string")
+        return {(r.path.rsplit("/", 1)[0], r.verdict) for r in urls.judge_urls(table, rules).where("rule is null").collect()}
+
+    # One blocked section of 4 % says nothing about 95 others of 1 %.
+    sections = {"de": 120, "fr": 30} | {f"s{i}": 30 for i in range(95)}
+    rules = [urls.Rule("block", "h.com/de/"), urls.Rule("allow", "h.com/fr/"), urls.Rule("allow", "org/")]
+    pages = [f"http://h.com/{s}/{i}" for s, n in sections.items() for i in range(n)] + [f"http://a.org/{i}" for i in range(200)]
+    assert verdicts(pages, rules) == {(f"/s{i}", "allow") for i in range(95)}
+    # Labels that differ in the fifth segment only; one path is far longer than the others.
+    rules = [urls.Rule(v, f"h.com/a/b/c/d/{s}/{i}x") for v, s in (("block", "bad"), ("allow", "good")) for i in range(30)]
+    pages = [f"http://h.com/a/b/c/d/{s}/{i}{k}" for s in ("bad", "good") for i in range(30) for k in "xy"]
+    assert verdicts([*pages, "http://i.com" + "/a" * 500], rules) == {("/a/b/c/d/bad", "block"), ("/a/b/c/d/good", "allow"), ("/a" * 499, "allow")}
