@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railyard.llm.components import components
-from railyard.llm.steps import join_side, stored
+from railyard.llm.steps import join_side, keyed, stored
 from railyard.llm.text import mix, shingle_sets
 
 BLOCK_ROWS, BLOCK_SHINGLES = 2048, 1 << 20
@@ -80,10 +80,10 @@ def _sketch(words: int, percent: int):
         for batch in batches:
             sets = [(len(s), set_key(s) if len(s) else None) for s in shingle_sets(batch.column(1), words)]
             yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array([n for n, _ in sets], pa.int64()),
+                batch.column(0), batch.column(2), pa.array([n for n, _ in sets], pa.int64()),
                 pa.array([None if k is None else int(k.astype(np.int64)) for _, k in sets], pa.int64()),
                 pa.array([size_levels(percent, n)[0] for n, _ in sets], pa.int64())],
-                names=["doc_id", "n_shingles", "set_id", "level"])
+                names=["doc_id", "row_key", "n_shingles", "set_id", "level"])
     return run
 
 
@@ -188,10 +188,6 @@ def _compare(words: int, percent: int):
     def run(table: pa.Table) -> pa.Table:
         ids, side, copies, top = (table[c].to_numpy() for c in ("set_id", "side", "copies", "top"))
         shingles = list(shingle_sets(table["text"].combine_chunks(), words))
-        right = np.array([len(s) > 0 and set_key(s).astype(np.int64) == i for s, i in zip(shingles, ids)], bool)
-        _, once = np.unique(np.where(right, ids, -1), return_index=True)  # a doc_id may stand for several texts
-        rows = once[right[once]]
-        ids, side, copies, top, shingles = ids[rows], side[rows], copies[rows], top[rows], [shingles[i] for i in rows]
         n = np.array([len(s) for s in shingles], np.int64)
         common = shared_counts(shingles)
         linked = np.zeros(common.shape, bool)
@@ -225,16 +221,19 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
 
     Documents without words, null texts included, are linked with nothing. Rows with a
     null doc_id take part, and get the smallest doc_id of their group or null. Repeated
-    rows are documents of their own. Other columns are ignored. An empty table gives no rows.
+    rows are documents of their own. Texts are found again by `row_key`, a number of each
+    row's own, which is made if docs has none. Other columns are ignored. An empty table
+    gives no rows.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    sets = stored(docs.mapInArrow(_sketch(words, percent), "doc_id long, n_shingles long, set_id long, level long"), "shingle-sets")
+    own_key = [c for c in docs.columns if c == "row_key"]
+    docs = keyed(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *own_key))
+    sets = stored(docs.mapInArrow(_sketch(words, percent), "doc_id long, row_key long, n_shingles long, set_id long, level long"), "shingle-sets")
     distinct = (sets.where("set_id is not null").groupBy("set_id")
-                .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.max("n_shingles").alias("n"), F.max("level").alias("level")))
+                .agg(F.min("doc_id").alias("doc_id"), F.min("row_key").alias("row_key"), F.count("*").alias("copies"), F.max("n_shingles").alias("n"), F.max("level").alias("level")))
 
     schema = ", ".join(f"{c} long" for c in _KEYED)
-    keyed = docs.select("text").mapInArrow(_prefixes(words, percent), schema)
-    met = stored(keyed.repartition("key").sortWithinPartitions("key", "set_id").mapInArrow(_met, schema), "shared-prefixes")
+    prefixes = docs.select("text").mapInArrow(_prefixes(words, percent), schema)
+    met = stored(prefixes.repartition("key").sortWithinPartitions("key", "set_id").mapInArrow(_met, schema), "shared-prefixes")
     # A set that shares too few prefixes, whoever with, is similar to none.
     enough = met.groupBy("set_id", "part").agg(F.count("*").alias("n"), F.max("needed").alias("needed")).where("n >= needed")
     # A set stands once in its own level and once in the next, so that chains of groups end there.
@@ -252,9 +251,9 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     # Every two blocks of a large group meet once; a group of one block is compared once.
     members = stored(members.join(sizes, "component").withColumn("side", own)
                      .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-                     .select("doc_id", "set_id", "copies", "top", "component", "side",
+                     .select("row_key", "set_id", "copies", "top", "component", "side",
                              F.least("side", "other").alias("one"), F.greatest("side", "other").alias("two")), "candidates")
-    compared = stored(docs.join(join_side(members), "doc_id").select("component", "one", "two", "set_id", "side", "top", "copies", "text")
+    compared = stored(docs.join(join_side(members), "row_key").select("component", "one", "two", "set_id", "side", "top", "copies", "text")
                       .groupBy("component", "one", "two")
                       .applyInArrow(_compare(words, percent), "set_id long, first long, links long"), "links")
 

@@ -20,6 +20,11 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def keyed(rows: DataFrame) -> DataFrame:
+    """rows with a `row_key` that no two share, stored so that every reading sees the same; kept if there already."""
+    return rows if "row_key" in rows.columns else stored(rows.withColumn("row_key", F.monotonically_increasing_id()), "keyed-rows")
+
+
 def join_side(rows: DataFrame, counted: DataFrame | None = None) -> DataFrame:
     """Mark short rows for joining with whole texts: sent to every executor if few, else by a merge join.
 

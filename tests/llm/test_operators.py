@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from railyard.llm import archives, contamination, fingerprints, language, packing, repeats, similarity, token_tables, toxicity, urls
 from railyard.llm.components import components
 from railyard.executors import share_library
@@ -244,3 +245,21 @@ def test_url_sections_of_large_hosts_and_deep_paths(spark):
     rules = [urls.Rule(v, f"h.com/a/b/c/d/{s}/{i}x") for v, s in (("block", "bad"), ("allow", "good")) for i in range(30)]
     pages = [f"http://h.com/a/b/c/d/{s}/{i}{k}" for s in ("bad", "good") for i in range(30) for k in "xy"]
     assert verdicts([*pages, "http://i.com" + "/a" * 500], rules) == {("/a/b/c/d/bad", "block"), ("/a/b/c/d/good", "allow"), ("/a" * 499, "allow")}
+
+
+def test_rows_with_null_or_shared_ids_are_documents_of_their_own(spark, scratch):
+    """Invented texts; the benchmark item is made up too."""
+    share_library(spark)
+    text = lambda name, n=40: " ".join(f"{name}{i}" for i in range(n))
+    near, item = text("a") + " end", text("q", 15)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    rows = [(None, text("a")), (None, near), (3, text("b")), (3, text("b")), (5, text("b")), (5, text("c")), (None, item), (6, text("d") + " " + item),
+            (6, text("e")), (None, text("f") + ". " + text("g")), (7, text("h") + ". " + text("g"))]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in rows], "doc_id long, text string, n_chars int")
+    assert [r.links for r in similarity.similar_documents(docs.where("doc_id is null"), 5, 80).orderBy("n_shingles").collect()] == [0, 1, 1, 0]
+    for stage in (corpus_pipeline.drop_near_copies, corpus_pipeline.cut_repeats, corpus_pipeline.drop_contaminated):
+        docs = stage(spark, docs, scratch)
+    left = Counter((r.doc_id, r.text.strip()) for r in docs.collect())
+    first = next(t for i, t in left if i is None and t.startswith("a0 "))
+    assert first in (text("a"), near)
+    assert left == Counter([(None, first), (3, text("b")), (5, text("c")), (6, text("e")), (None, text("f") + "."), (7, text("h") + ". " + text("g"))])
