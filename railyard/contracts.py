@@ -72,6 +72,12 @@ SHIPMENT = Contract("ShipmentTracking", (
     _f("Material_Shipped"),
 ))
 
+# The next version carries the remarks and no phone numbers.
+SHIPMENT_2 = Contract("ShipmentTracking", (
+    _f("Remarks", nullable=True), *(f for f in SHIPMENT.fields if f.name != "Driver_MobileNo"),
+))
+SHIPMENT_VERSIONS = {1: SHIPMENT, 2: SHIPMENT_2}
+
 # Required shipment strings that are filled with the sentinel when missing.
 # trip_start_date is required on the wire but deliberately not filled: a trip
 # without a start date cannot be carried and is rejected instead.
@@ -123,4 +129,6 @@ TOPIC_SCHEMA = T.StructType([
     T.StructField("partition", T.IntegerType()),
     T.StructField("offset", T.LongType()),
     T.StructField("timestamp", T.TimestampNTZType()),
+    T.StructField("headers", T.ArrayType(T.StructType([
+        T.StructField("key", T.StringType()), T.StructField("value", T.BinaryType())]))),
 ])

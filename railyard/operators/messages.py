@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from railyard.contracts import Contract
 from railyard.executors import share_library
-from railyard.functions.binary import decode_records, encode_records
+from railyard.functions.binary import decode_versions, encode_records
 from railyard.functions.ids import key_partition
 
 POSITION = ["topic", "partition", "offset"]
@@ -55,20 +55,31 @@ def distinct_positions(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(POSITION)
 
 
-def decode_values(df: DataFrame, contract: Contract, schema_id: int,
+def frame_schema_id(value: Column) -> Column:
+    """The schema id of a framed value: the 4 big-endian bytes after a zero byte; null for other values."""
+    header = F.hex(F.substring(value, 1, 5))
+    return F.when((F.length(header) == 10) & header.startswith("00"), F.conv(F.substring(header, 3, 8), 16, 10).cast("long"))
+
+
+def decode_values(df: DataFrame, contract: Contract, schemas: int | dict[int, Contract],
                   value: str = "value", decoded: str = "decoded") -> DataFrame:
     """Decode framed binary records into the contract's columns.
 
+    ``schemas`` is the contract's schema id, or the contract of each known id;
+    then every record is read under its own, and fields are matched by name:
+    what a record lacks is null, and what the contract lacks is dropped.
+
     Adds one column per contract field plus the boolean ``decoded`` (see
     :func:`railyard.functions.binary.decode_records`).  Fields of undecodable
     values are null.  Only the value travels to Python.
     """
     share_library(df.sparkSession)
+    versions = schemas if isinstance(schemas, dict) else {schemas: contract}
     record = T.StructType([*contract.struct().fields, T.StructField("decoded", T.BooleanType())])
 
     @F.arrow_udf(record)
     def decode(values: pa.Array) -> pa.Array:
-        columns, ok = decode_records(contract, schema_id, values)
+        columns, ok = decode_versions(contract, versions, values)
         return pa.StructArray.from_arrays([*columns, pa.array(ok)], names=record.names)
 
     # Marked nondeterministic, so that a later filter on the result does not decode a second time.

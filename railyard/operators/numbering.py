@@ -10,9 +10,16 @@ group) supplies the offset of each slice.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from railyard.executors import share_library
+from railyard.functions.arrays import runs
+
 
 def _as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -54,3 +61,39 @@ def number_rows(df: DataFrame, order: list[Column | str], within: list[str] = ()
     out = joined.withColumn(name, seq)
     return out.drop("_num_slice", "_num_mono", "_num_n", "_num_first", "_num_before",
                     "_num_slice_c", *[f"_num_g_{i}" for i in range(len(within))])
+
+
+def number_in_split(df: DataFrame, group: str, name: str = "seq") -> DataFrame:
+    """Add ``name``: the place of each row among those of its group in its file split, in the order they are read.
+
+    ``df`` comes straight from files (see ``with_source_position``); ``group`` is
+    a small whole number.  Rows stay where they are.  Store the result before it
+    is read twice, since splits may be cut anew.
+    """
+    share_library(df.sparkSession)
+
+    @F.arrow_udf("bigint")
+    def place(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        split, seen = None, np.zeros(0, np.int64)
+        for splits, groups in batches:
+            groups, out = groups.to_numpy(), np.empty(len(groups), np.int64)
+            for start, end in runs(splits):
+                if splits[start].as_py() != split:
+                    split, seen = splits[start].as_py(), np.zeros(0, np.int64)
+                part = groups[start:end]
+                counts = np.bincount(part, minlength=len(seen))
+                seen = np.pad(seen, (0, len(counts) - len(seen)))
+                order = np.argsort(part, kind="stable")
+                out[start + order] = np.arange(len(part)) - np.repeat(np.cumsum(counts) - counts - seen, counts)
+                seen = seen + counts
+            yield pa.array(out)
+
+    split = F.concat_ws("#", "source_file", "source_split")
+    return df.withColumn(name, place.asNondeterministic()(split, F.col(group)))
+
+
+def splits_before(numbered: DataFrame, group: str, name: str) -> DataFrame:
+    """For every split and group, ``name``: the rows of that group in all splits before it, in file order."""
+    counts = numbered.groupBy("source_file", "source_split", group).agg(F.count("*").alias("_rows"))
+    earlier = Window.partitionBy(group).orderBy("source_file", "source_split").rowsBetween(Window.unboundedPreceding, -1)
+    return counts.withColumn(name, F.coalesce(F.sum("_rows").over(earlier), F.lit(0))).drop("_rows")

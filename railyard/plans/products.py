@@ -17,7 +17,7 @@ from railyard.sinks.files import materialize, write_batch
 from railyard.sinks.topics import publish
 from railyard.streaming import products as S
 from railyard.streaming.runner import run_to_end
-from railyard.sources.files import table_scan
+from railyard.sources.files import table_scan, with_source_position
 
 PARTITIONS = 6
 TEST_CURSOR = dt.datetime(2025, 2, 15)
@@ -53,14 +53,14 @@ def product_messages(rows: DataFrame, schema_id: int = PRODUCT_SCHEMA_ID,
     good = reasoned.where(F.col("reason").isNull())
     wire = good.select(
         F.col("id").cast("int").alias("id"), "name", "category", F.col("price").cast("double").alias("price"),
-        *[c for c in ("last_updated", "seq") if c in rows.columns])
+        *[c for c in ("last_updated", "source_file", "source_split") if c in rows.columns])
     from railyard.functions.times import iso_timestamp
     wire = wire.withColumn("last_updated", iso_timestamp(F.col("last_updated")))
     msgs = encode_messages(wire, PRODUCT, schema_id, F.col("id").cast("string"), partitions)
     return msgs, reasoned.where(F.col("reason").isNotNull())
 
 
-def publish_first_poll(table: DataFrame, root: str, schema_id: int = PRODUCT_SCHEMA_ID,
+def publish_poll(table: DataFrame, root: str, schema_id: int = PRODUCT_SCHEMA_ID,
                        partitions: int = PARTITIONS) -> DataFrame:
     """Capture the next poll, publish it to ``root/topic`` and save the cursor only afterwards."""
     spark = table.sparkSession
@@ -68,20 +68,18 @@ def publish_first_poll(table: DataFrame, root: str, schema_id: int = PRODUCT_SCH
     last_poll, cursor = store.last()
     poll = last_poll + 1
     rows = due_rows(table, last_poll, cursor)
-    from railyard.operators.changes import number_changes
     # A poll that was captured but not finished is sent again as it was.
-    numbered = spark.read.parquet(write_batch(number_changes(rows), f"{root}/polls", poll))
-    msgs, rejects = product_messages(numbered, schema_id, partitions)
-    rejects.write.mode("overwrite").parquet(f"{root}/rejects/poll={poll}")
-    stored = publish(msgs.select("key", "value", "partition", "seq"), f"{root}/topic", PRODUCT_TOPIC,
-                     ["seq"], str(poll))
-    store.save(poll, next_cursor(numbered, cursor).first()["next_cursor"])
+    due = spark.read.parquet(write_batch(rows.orderBy("last_updated", "id"), f"{root}/polls", str(poll)))
+    msgs, rejects = product_messages(with_source_position(due), schema_id, partitions)
+    write_batch(rejects, f"{root}/rejects", str(poll))
+    stored = publish(msgs, f"{root}/topic", PRODUCT_TOPIC, str(poll))
+    store.save(poll, next_cursor(due, cursor).first()["next_cursor"])
     return stored
 
 
 def published_products(spark: SparkSession, tables: str) -> DataFrame:
     """The first poll of the product table published as product messages."""
-    stored = publish_first_poll(product_table(spark, tables), work_dir(spark, "product-publish"))
+    stored = publish_poll(product_table(spark, tables), work_dir(spark, "product-publish"))
     return stored.select(F.col("key").cast("string").alias("key"), "value", "partition")
 
 
@@ -111,6 +109,26 @@ def product_stream_lines(spark: SparkSession, tables: str) -> DataFrame:
     return S.product_lines(spark, f"{root}/out")
 
 
+def feed_products(table: DataFrame, root: str) -> None:
+    """One round of the product flow: publish what changed in the table, then append the new messages as JSON lines.
+
+    All that the flow remembers lies below ``root``.  It may stop at any point;
+    the next round first finishes what was left.
+    """
+    publish_poll(table, root)
+    run_to_end(S.start_product_transform(table.sparkSession, f"{root}/topic", f"{root}/lines", f"{root}/malformed",
+                                         f"{root}/checkpoint", starting="earliest"))
+
+
+def price_feed(spark: SparkSession, tables: str) -> DataFrame:
+    """The JSON lines of the product flow over three states of the product table: as given, in between, with all changes."""
+    root = work_dir(spark, "product-feed")
+    feed_products(product_table(spark, tables), root)
+    feed_products(table_as_of(spark, tables), root)
+    feed_products(applied_changes(spark, tables), root)
+    return S.product_lines(spark, f"{root}/lines")
+
+
 def applied_changes(spark: SparkSession, tables: str) -> DataFrame:
     """The product table after the whole change log, written as a new table version."""
     out = apply_changes(product_table(spark, tables), product_changes(spark, tables))

@@ -5,25 +5,29 @@ from __future__ import annotations
 from datetime import datetime
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railyard.contracts import SHIPMENT, TRIP_SCHEMA_ID, TRIP_STORED_COLUMNS, TRIP_TOPIC
+from railyard.contracts import SHIPMENT, SHIPMENT_VERSIONS, TRIP_SCHEMA_ID, TRIP_STORED_COLUMNS, TRIP_TOPIC, Contract
 from railyard.functions.cells import parse_number
-from railyard.functions.ids import key_partition
+from railyard.functions.ids import document_id, key_partition
 from railyard.operators import analytics as A
-from railyard.operators.messages import decode_values, drop_empty, encode_messages
+from railyard.operators.messages import POSITION as MESSAGE
+from railyard.operators.messages import decode_values, drop_empty, encode_messages, frame_schema_id
 from railyard.operators.numbering import number_rows
-from railyard.operators.trips import RAW_RENAMES, enrich_trips, prepare_trips, with_document_id
+from railyard.operators.trips import (RAW_COLUMNS, RAW_RENAMES, conform, enrich_trips, missing_start, prepare_trips,
+                                      refused_rows, repair_starts, with_document_id)
 from railyard.session import work_dir
 from railyard.sinks import loads
-from railyard.sinks.files import materialize, write_batch
+from railyard.sinks.files import is_committed, materialize, read_batches, write_batch
 from railyard.sinks.topics import delivery_report, publish, read_topic
 from railyard.sources.files import csv_rows, file_versions, table_scan, with_source_position
+from railyard.streaming import rankings as R
+from railyard.streaming import trips as S
+from railyard.streaming.runner import run_to_end
 
 POSITION = ["source_file", "source_row"]
 SOURCE = [*POSITION, "source_version"]
-POSITION_COLUMNS = ["topic", "partition", "offset"]
 PARTITIONS = 12
 
 
@@ -100,7 +104,7 @@ def ingest_trip_folder(spark: SparkSession, folder: str, collection_dir: str, re
     # Files older than every due one are not even opened.
     zone = ZoneInfo(spark.conf.get("spark.sql.session.timeZone"))
     after = datetime.fromtimestamp(oldest // 1_000_000 - 2, zone).strftime("%Y-%m-%dT%H:%M:%S")
-    raw = csv_rows(spark, folder, SHIPMENT.names, RAW_RENAMES, after)
+    raw = csv_rows(spark, folder, RAW_COLUMNS, RAW_RENAMES, after)
     return ingest_trip_rows(raw, collection_dir, reject_dir, files)
 
 
@@ -112,7 +116,8 @@ def trip_rejects(spark: SparkSession, reject_dir: str) -> DataFrame:
 def ingested_trips(spark: SparkSession, tables: str) -> DataFrame:
     """Raw trip rows loaded into a fresh trip collection."""
     root = work_dir(spark, "trip-ingest")
-    return ingest_trip_rows(raw_trip_rows(spark, tables), f"{root}/trips", f"{root}/rejects")
+    return ingest_trip_rows(raw_trip_rows(spark, tables), f"{root}/trips", f"{root}/rejects",
+                            file_versions(spark, f"{tables}/trip_csv_rows.parquet"))
 
 
 def route_delay_from_rows(spark: SparkSession, tables: str) -> DataFrame:
@@ -130,22 +135,77 @@ def trip_messages(good: DataFrame, schema_id: int = TRIP_SCHEMA_ID,
 
 
 def publish_trip_rows(raw: DataFrame, topic_dir: str, reject_dir: str, batch_name: str,
-                      schema_id: int = TRIP_SCHEMA_ID, partitions: int = PARTITIONS) -> DataFrame:
+                      schema_id: int = TRIP_SCHEMA_ID, partitions: int = PARTITIONS,
+                      contract: Contract = SHIPMENT) -> DataFrame:
     """Publish raw trip rows (with source positions) to a trip topic folder.
 
-    Rejected rows go to the reject folder; messages keep source-row order
-    within each partition.  Returns the stored messages.
+    Rejected rows go to the reject folder, whole, so that they can be repaired;
+    messages keep source-row order within each partition.  Returns the stored messages.
     """
-    good, rejects = prepare_trips(raw, keep=POSITION)
-    write_batch(rejects.drop(*POSITION), reject_dir, batch_name)
-    keyed = good.withColumn("key", F.col("vehicle_no")).withColumn(
-        "partition", key_partition(F.col("key"), partitions))
+    write_batch(refused_rows(raw), reject_dir, batch_name)
+    return _publish(raw.where(~missing_start(raw)), topic_dir, batch_name, schema_id, partitions, contract)
 
-    def encode(numbered: DataFrame) -> DataFrame:
-        return encode_messages(numbered.drop("key", "partition"), SHIPMENT, schema_id, F.col("vehicle_no"),
-                               partitions, keep_fields=False)
 
-    return publish(keyed, topic_dir, TRIP_TOPIC, POSITION, batch_name, encode)
+def _publish(raw: DataFrame, topic_dir: str, batch_name: str, schema_id: int, partitions: int,
+             contract: Contract = SHIPMENT) -> DataFrame:
+    kept = [c for c in ("source_file", "source_split", "headers") if c in raw.columns]
+    good = conform(raw, kept, contract)
+    messages = encode_messages(good, contract, schema_id, F.col("vehicle_no"), partitions, keep_fields=False)
+    return publish(messages, topic_dir, TRIP_TOPIC, batch_name)
+
+
+# ------------------------------------------------------ repairing rejects
+
+def _reject_id() -> Column:
+    """What a refused row is known by: its place in the raw files."""
+    return F.concat_ws("#", "source_file", "source_row")
+
+
+def resent(spark: SparkSession, topic_dir: str) -> DataFrame:
+    """The refused rows that were sent again: ``reject``, ``_id`` of the trip that its message becomes, ``batch_id``."""
+    sent = read_topic(spark, topic_dir).where("headers is not null")
+    header = F.filter("headers", lambda h: h.key == "reject")[0].value.cast("string")
+    return sent.select(header.alias("reject"), document_id(*[F.col(c) for c in MESSAGE]).alias("_id"), "batch_id").where("reject is not null")
+
+
+def resend_repaired(rejects: DataFrame, repairs: DataFrame, topic_dir: str,
+                    schema_id: int = TRIP_SCHEMA_ID, partitions: int = PARTITIONS) -> None:
+    """Publish the refused rows whose start date was repaired, each once, however often this runs.
+
+    A message names its refused row in the header ``reject``, so the topic
+    itself tells what was sent.  Rows without a repair stay where they are.
+    """
+    spark = rejects.sparkSession
+    repaired = repair_starts(rejects, repairs).where("trip_start_date is not null").withColumn("reject", _reject_id())
+    # The same rows and dates have the same name, so a publish that broke off is completed.
+    count, mark = repaired.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64("reject", "trip_start_date")))).first()
+    name = f"resend-{mark}-{count}"
+    if not count or is_committed(spark, f"{topic_dir}/batch_id={name}"):
+        return
+    due = repaired.join(resent(spark, topic_dir).where(F.col("batch_id") != name), "reject", "left_anti")
+    header = F.array(F.struct(F.lit("reject").alias("key"), F.col("reject").cast("binary").alias("value")))
+    due = materialize(due.withColumn("headers", header).orderBy("source_file", "source_row"), work_dir(spark, "repaired"))
+    _publish(with_source_position(due), topic_dir, name, schema_id, partitions)
+
+
+def repaired_trips(spark: SparkSession, tables: str) -> DataFrame:
+    """Every refused raw row with its repaired start date and the number of stored trips that came from it.
+
+    Accepted rows are published and stored first, then the repaired ones, twice.
+    """
+    root = work_dir(spark, "trip-resend")
+    topic, trips, refused = f"{root}/topic", f"{root}/trips", f"{root}/refused"
+    repairs = table_scan(spark, f"{tables}/trip_repairs.parquet")
+    publish_trip_rows(raw_trip_rows(spark, tables), topic, refused, "0")
+    rejects = read_batches(spark, refused)
+    for _ in range(2):
+        run_to_end(S.start_trip_ingest(spark, topic, trips, f"{root}/malformed", f"{root}/checkpoint"))
+        resend_repaired(rejects, repairs, topic)
+    run_to_end(S.start_trip_ingest(spark, topic, trips, f"{root}/malformed", f"{root}/checkpoint"))
+    copies = (S.trip_collection(spark, trips).select("_id").join(resent(spark, topic), "_id")
+              .groupBy("reject").agg(F.count("*").alias("stored_copies")))
+    return (repair_starts(rejects, repairs).withColumn("reject", _reject_id()).join(copies, "reject", "left")
+            .select("BookingID", "vehicle_no", "trip_start_date", F.coalesce("stored_copies", F.lit(0)).alias("stored_copies")))
 
 
 def published_trips(spark: SparkSession, tables: str) -> DataFrame:
@@ -156,24 +216,25 @@ def published_trips(spark: SparkSession, tables: str) -> DataFrame:
     return stored.select(F.col("key").cast("string").alias("key"), "value", "partition")
 
 
-def decode_trip_messages(messages: DataFrame, schema_id: int = TRIP_SCHEMA_ID) -> tuple[DataFrame, DataFrame]:
-    """Split non-empty trip messages into decoded contract records and undecodable rejects."""
-    dec = decode_values(drop_empty(messages), SHIPMENT, schema_id)
-    good = dec.where(F.col("decoded")).drop("decoded")
-    bad = dec.where(~F.col("decoded")).select(
-        "topic", "partition", "offset", F.lit("malformed").alias("reason"))
-    return good, bad
+def read_trip_messages(messages: DataFrame, reject_dir: str, reader: int = max(SHIPMENT_VERSIONS)) -> DataFrame:
+    """The records of non-empty trip messages of all known schema ids, with the fields of version ``reader``.
+
+    Messages of other ids, and malformed ones, go to ``reject_dir`` with a reason.
+    """
+    contract = SHIPMENT_VERSIONS[reader]
+    dec = decode_values(drop_empty(messages), contract, SHIPMENT_VERSIONS)
+    known = frame_schema_id(F.col("value")).isin(list(SHIPMENT_VERSIONS))
+    reason = F.when(known, "malformed").otherwise("unknown schema id")
+    dec = materialize(dec.select(*MESSAGE, reason.alias("reason"), "decoded", *contract.names), work_dir(messages.sparkSession, "trip-records"))
+    dec.where("not decoded").select(*MESSAGE, "reason").write.parquet(reject_dir)
+    return dec.where("decoded").select(*contract.names)
 
 
 def decoded_trip_messages(spark: SparkSession, tables: str) -> DataFrame:
     """Trip messages published from the raw rows, decoded back into the 28 contract fields."""
     root = work_dir(spark, "trip-decode")
     publish_trip_rows(raw_trip_rows(spark, tables), f"{root}/topic", f"{root}/rejects", "0")
-    dec = decode_values(drop_empty(read_topic(spark, f"{root}/topic")), SHIPMENT, TRIP_SCHEMA_ID)
-    dec = materialize(dec.select(*POSITION_COLUMNS, "decoded", *SHIPMENT.names), f"{root}/decoded")
-    dec.where(~F.col("decoded")).select(*POSITION_COLUMNS, F.lit("malformed").alias("reason")).write.mode(
-        "overwrite").parquet(f"{root}/undecodable")
-    return dec.where(F.col("decoded")).select(*SHIPMENT.names)
+    return read_trip_messages(read_topic(spark, f"{root}/topic"), f"{root}/undecodable", TRIP_SCHEMA_ID)
 
 
 # -------------------------------------------------------------- analytics
@@ -221,8 +282,6 @@ def vehicle_partitions(spark: SparkSession, tables: str) -> DataFrame:
 
 def trips_from_topic(spark: SparkSession, tables: str) -> DataFrame:
     """Raw trip rows published to a fresh trip topic, then consumed as a stream into a collection."""
-    from railyard.streaming import trips as S
-    from railyard.streaming.runner import run_to_end
     root = work_dir(spark, "trip-topic-ingest")
     publish_trip_rows(raw_trip_rows(spark, tables), f"{root}/topic", f"{root}/publish-rejects", "0")
     run_to_end(S.start_trip_ingest(spark, f"{root}/topic", f"{root}/trips", f"{root}/rejects",
@@ -231,8 +290,6 @@ def trips_from_topic(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _streamed_ranking(spark: SparkSession, tables: str, kind: str) -> DataFrame:
-    from railyard.streaming import rankings as R
-    from railyard.streaming.runner import run_to_end
     root = work_dir(spark, f"{kind}-stream")
     run_to_end(R.start_totals(spark, kind, f"{tables}/trip_store.parquet", f"{root}/totals",
                               f"{root}/checkpoint"))
@@ -252,3 +309,10 @@ def route_delay_ranking_stream(spark: SparkSession, tables: str) -> DataFrame:
 def fleet_summary_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Market-type distance summary kept by a checkpointed streaming aggregation."""
     return _streamed_ranking(spark, tables, "fleet")
+
+
+def current_vehicle_positions(spark: SparkSession, tables: str) -> DataFrame:
+    """The latest known position of every vehicle, kept by a checkpointed streaming aggregation."""
+    root = work_dir(spark, "vehicle-positions")
+    run_to_end(S.start_vehicle_positions(spark, f"{tables}/trip_store.parquet", f"{root}/positions", f"{root}/checkpoint"))
+    return S.vehicle_positions(spark, f"{root}/positions")

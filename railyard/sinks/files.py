@@ -8,20 +8,23 @@ replaces its earlier attempt instead of adding a second copy.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from railyard.sources.files import path_exists
 
+BROADCAST_ROWS = 200_000
 
-def write_batch(df: DataFrame, folder: str, batch_id: int | str, fmt: str = "parquet") -> str:
+
+def write_batch(df: DataFrame, folder: str, batch_id: str, fmt: str = "parquet", **options: str) -> str:
     """Write ``df`` to ``folder/batch_id=<batch_id>`` once.
 
-    A batch's rows are fixed by its input (the same offsets or the same
+    No two queries or loads into one folder may use the same name.  A batch's rows are fixed by its input (the same offsets or the same
     files), so a folder that already committed is kept as it is; an attempt
     that died before committing is replaced.
     """
     target = f"{folder}/batch_id={batch_id}"
     if not is_committed(df.sparkSession, target):
-        df.write.mode("overwrite").format(fmt).save(target)
+        df.write.mode("overwrite").format(fmt).options(**options).save(target)
     return target
 
 
@@ -42,38 +45,12 @@ def read_batches(spark: SparkSession, folder: str, schema=None, fmt: str = "parq
     return r.load(folder)
 
 
+def if_few(rows: DataFrame) -> DataFrame:
+    """Send short rows to every task of a join, unless there are many of them."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` once to ``path`` and read it back, so several outputs share one computation."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def unseen_positions(batch: DataFrame, positions: str, batch_id: int) -> DataFrame:
-    """Rows of ``batch`` whose (topic, partition, offset) no earlier micro-batch handled.
-
-    Earlier batches record their positions under ``positions``.  Only the
-    recorded positions inside this batch's offset range of each partition
-    are read (the range test reaches the Parquet scan), so the lookup stays
-    small however long the stream has run.
-    """
-    from pyspark.sql import functions as F
-
-    spark = batch.sparkSession
-    if not path_exists(spark, positions):
-        return batch
-    # One row per topic partition in the batch.
-    ranges = batch.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
-    cond = None
-    for r in ranges.collect():
-        c = ((F.col("topic") == r["topic"]) & (F.col("partition") == r["partition"])
-             & (F.col("offset") >= r["lo"]) & (F.col("offset") <= r["hi"]))
-        cond = c if cond is None else cond | c
-    if cond is None:
-        return batch
-    prior = spark.read.parquet(positions).where((F.col("batch_id") < batch_id) & cond)
-    return batch.join(prior.select("topic", "partition", "offset"), ["topic", "partition", "offset"], "left_anti")
-
-
-def record_positions(batch: DataFrame, positions: str, batch_id: int) -> None:
-    """Record the positions a micro-batch handled (see :func:`unseen_positions`)."""
-    write_batch(batch.select("topic", "partition", "offset"), positions, batch_id)

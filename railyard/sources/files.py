@@ -6,14 +6,17 @@ cell means; nothing is inferred by the reader.
 
 from __future__ import annotations
 
+import csv
+import io
+
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from railyard.executors import share_library
+from railyard.functions.arrays import runs
 
 # Options that read back what a double-quote-escaping CSV writer wrote:
 # doubled quotes inside quoted cells, quoted commas and line breaks.  A quoted
@@ -39,31 +42,14 @@ def text_schema(columns: list[str]) -> T.StructType:
     return T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
 
 
-def csv_scan(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read headed CSV files with every cell as text.
-
-    Multi-line quoted cells are supported, which means each file is read by
-    one task; raw files should therefore arrive as many bounded files.
-    """
-    return spark.read.options(**CSV_OPTIONS).schema(text_schema(columns)).csv(path)
-
-
-def csv_stream(spark: SparkSession, path: str, columns: list[str],
-               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read CSV files arriving in a folder as a stream, a bounded number per batch."""
-    r = spark.readStream.options(**CSV_OPTIONS).schema(text_schema(columns))
-    if max_files_per_trigger:
-        r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return r.csv(path)
-
-
 def with_source_position(df: DataFrame) -> DataFrame:
-    """Add ``source_file``, ``source_version`` and ``source_row`` to a Parquet table's rows.
+    """Add ``source_file``, ``source_version``, ``source_split`` and ``source_row`` to a Parquet table's rows.
 
-    File and row identify a source row across reruns; the version changes with the file.
+    File and row identify a source row across reruns; the version changes with the
+    file.  The split says which stretch of the file was read in one go.
     For CSV files see :func:`csv_rows`.
     """
-    return df.withColumns({**_file_columns(), "source_row": F.col("_metadata.row_index")})
+    return df.withColumns({**_file_columns(), "source_split": F.col("_metadata.file_block_start"), "source_row": F.col("_metadata.row_index")})
 
 
 def _file_columns() -> dict[str, Column]:
@@ -79,7 +65,7 @@ def file_versions(spark: SparkSession, path: str) -> DataFrame:
 
 
 def csv_rows(spark: SparkSession, path: str, columns: list[str], renames: dict[str, str] | None = None,
-             modified_after: str | None = None, max_columns: int = 100) -> DataFrame:
+             modified_after: str | None = None) -> DataFrame:
     """Rows of headed CSV files with every cell as text, matched to ``columns`` by each file's own header.
 
     ``renames`` maps header names to column names.  Columns that a file lacks
@@ -88,33 +74,56 @@ def csv_rows(spark: SparkSession, path: str, columns: list[str], renames: dict[s
     reads a file from its start; large inputs should be many files.
     ``modified_after`` (``yyyy-MM-ddTHH:mm:ss``) passes over older files.
     """
+    reader = spark.read.options(**({"modifiedAfter": modified_after} if modified_after else {}))
+    return _matched(spark, reader, path, columns, renames or {})
+
+
+def csv_stream(spark: SparkSession, path: str, columns: list[str], renames: dict[str, str] | None = None,
+               max_files_per_trigger: int | None = None) -> DataFrame:
+    """The rows of :func:`csv_rows` as a stream of arriving files, a bounded number of them per batch."""
+    reader = spark.readStream.options(**({"maxFilesPerTrigger": str(max_files_per_trigger)} if max_files_per_trigger else {}))
+    return _matched(spark, reader, path, columns, renames or {})
+
+
+def _matched(spark: SparkSession, reader, path: str, columns: list[str], renames: dict[str, str]) -> DataFrame:
     share_library(spark)
-    cells = [f"_c{i}" for i in range(max_columns)]
-    options = {**CSV_OPTIONS, "header": "false"} | ({"modifiedAfter": modified_after} if modified_after else {})
-    rows = spark.read.options(**options).schema(text_schema(cells)).csv(path)
+    # As many cells as wanted columns are read as such.  Of records with more or fewer, Spark also keeps the text.
+    cells = text_schema([*(f"_c{i}" for i in range(len(columns))), "_record"])
+    options = {**CSV_OPTIONS, "header": "false", "columnNameOfCorruptRecord": "_record"}
+    rows = reader.options(**options).schema(cells).csv(path)
     source = ["source_file", "source_version"]
+    schema = T.StructType([*text_schema([*columns, *source]).fields, T.StructField("source_row", T.LongType())])
 
     def match(batches):
-        file, header, row = None, {}, 0
+        file, places, row = None, {}, 0
         for batch in batches:
-            files = batch.column(0)
-            ends = [*(np.flatnonzero(pc.not_equal(files[1:], files[:-1]).to_numpy(zero_copy_only=False)) + 1), len(batch)] if len(batch) else []
-            start = 0
-            for end in ends:
+            for start, end in runs(batch.column(0)):
                 part = batch.slice(start, end - start)
-                start = end
                 if part.column(0)[0].as_py() != file:
                     file, row = part.column(0)[0].as_py(), 0
-                    names = [part.column(i + 2)[0].as_py() for i in range(max_columns)]
-                    header = {(renames or {}).get(n, n): i + 2 for i, n in enumerate(names) if n is not None}
+                    record = part.column(len(part.columns) - 1)[0].as_py()
+                    names = split_record(record) if record is not None else [c[0].as_py() for c in part.columns[2:-1]]
+                    places = {renames.get(n, n): i for i, n in enumerate(names)}
                     part = part.slice(1)
-                found = [part.column(header[c]) if c in header else pa.nulls(len(part), pa.string()) for c in columns]
+                found = _cells(part.columns[2:-1], part.column(len(part.columns) - 1), [places.get(c) for c in columns])
                 yield pa.RecordBatch.from_arrays([*found, part.column(0), part.column(1), pa.array(np.arange(row, row + len(part)))],
-                                                 names=[*columns, *source, "source_row"])
+                                                 names=schema.names)
                 row += len(part)
 
-    schema = T.StructType([*text_schema([*columns, *source]).fields, T.StructField("source_row", T.LongType())])
-    return rows.select(*[c.alias(n) for n, c in _file_columns().items()], *cells).mapInArrow(match, schema)
+    return rows.select(*[c.alias(n) for n, c in _file_columns().items()], *cells.names).mapInArrow(match, schema).withColumn("source_split", F.lit(0).cast("bigint"))
+
+
+def split_record(record: str) -> list[str | None]:
+    """The cells of one CSV record, null where empty."""
+    csv.field_size_limit(2 ** 31 - 1)
+    return [c or None for c in next(csv.reader(io.StringIO(record, newline="")), [])]
+
+
+def _cells(read: list[pa.Array], records: pa.Array, places: list[int | None]) -> list[pa.Array]:
+    """The columns at the given places of a file: null for None, from the records' text beyond those that were read."""
+    wide = [split_record(r) if r is not None else [] for r in records.to_pylist()] if any(p is not None and p >= len(read) for p in places) else []
+    return [pa.nulls(len(records), pa.string()) if p is None else read[p] if p < len(read)
+            else pa.array([r[p] if p < len(r) else None for r in wide], pa.string()) for p in places]
 
 
 def table_scan(spark: SparkSession, path: str) -> DataFrame:

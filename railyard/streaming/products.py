@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from railyard.contracts import PRODUCT, PRODUCT_SCHEMA_ID
 from railyard.operators.messages import POSITION, decode_values, distinct_positions, drop_empty
 from railyard.operators.products import PRODUCT_FIELDS, transform_products
-from railyard.sinks.files import is_committed, record_positions, unseen_positions, write_batch
+from railyard.sinks.files import write_batch
 from railyard.sources.topics import topic_stream
-from railyard.streaming.runner import start
+from railyard.streaming.deliveries import first_deliveries
+from railyard.streaming.runner import batch_name, decoded_batch, start
 
 JSON_SCHEMA = T.StructType([
     T.StructField("id", T.IntegerType()), T.StructField("name", T.StringType()),
@@ -26,32 +26,18 @@ def decode_product_messages(messages: DataFrame, schema_id: int = PRODUCT_SCHEMA
     return decode_values(distinct_positions(drop_empty(messages)), PRODUCT, schema_id)
 
 
-def transform_product_batch(batch: DataFrame, batch_id: int, out: str, rejects: str,
-                            schema_id: int = PRODUCT_SCHEMA_ID) -> None:
-    """Write one batch's transformed products as JSON lines and its undecodable messages."""
-    positions = f"{out}/_positions"
-    fresh = unseen_positions(distinct_positions(drop_empty(batch)), positions, batch_id)
-    dec = decode_values(fresh, PRODUCT, schema_id).persist()
-    try:
-        rows = transform_products(dec.where(F.col("decoded")).select(*PRODUCT_FIELDS))
-        target = f"{out}/batch_id={batch_id}"
-        if not is_committed(batch.sparkSession, target):
-            rows.write.mode("overwrite").option("ignoreNullFields", "false").json(target)
-        write_batch(dec.where(~F.col("decoded")).select(*POSITION, F.lit("malformed").alias("reason")),
-                    rejects, batch_id)
-        record_positions(dec, positions, batch_id)
-    finally:
-        dec.unpersist()
-
-
 def start_product_transform(spark: SparkSession, topic: str, out: str, rejects: str, checkpoint: str,
                             starting: str = "latest", available_now: bool = True,
                             max_files_per_trigger: int | None = None,
                             schema_id: int = PRODUCT_SCHEMA_ID) -> StreamingQuery:
     """Consume the product topic into JSON lines; a new query starts at the latest offsets by default."""
-    stream = topic_stream(spark, topic, checkpoint, starting, max_files_per_trigger)
-    return start(stream, lambda df, bid: transform_product_batch(df, bid, out, rejects, schema_id),
-                 checkpoint, available_now, processing_time="10 seconds")
+    def transform(batch: DataFrame, batch_id: int) -> None:
+        name = batch_name(batch, batch_id)
+        with decoded_batch(batch, PRODUCT, schema_id, rejects, name) as records:
+            write_batch(transform_products(records.select(*PRODUCT_FIELDS)), out, name, "json", ignoreNullFields="false")
+
+    stream = drop_empty(topic_stream(spark, topic, checkpoint, starting, max_files_per_trigger)).select(*POSITION, "value")
+    return start(first_deliveries(stream), transform, checkpoint, available_now, processing_time="10 seconds")
 
 
 def product_lines(spark: SparkSession, out: str) -> DataFrame:

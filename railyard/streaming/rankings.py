@@ -3,21 +3,23 @@
 The per-group totals are a checkpointed streaming aggregation (the state
 store holds one row per supplier, route or market type, so state grows with
 the number of groups, not with the trips).  Every micro-batch writes the
-complete totals under its batch id; the ranking is a bounded top-k over the
-newest totals.
+complete totals with the time; the ranking is a bounded top-k over the
+newest ones.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from railyard.operators import analytics as A
 from railyard.sinks.files import write_batch
-from railyard.sources.files import parquet_stream, path_exists
-from railyard.streaming.runner import start
+from railyard.sources.files import parquet_stream
+from railyard.streaming.runner import batch_name, start
 
 TOTALS: dict[str, tuple[Callable[[DataFrame], DataFrame], Callable[[DataFrame], DataFrame]]] = {
     "suppliers": (A.supplier_totals, A.rank_suppliers),
@@ -31,17 +33,16 @@ def start_totals(spark: SparkSession, kind: str, trips: str, out: str, checkpoin
     """Start the streaming totals of one ranking over a stored-trip folder or file."""
     totals, _ = TOTALS[kind]
     agg = totals(parquet_stream(spark, trips, max_files_per_trigger))
-    return start(agg, lambda df, bid: write_batch(df, out, bid), checkpoint, available_now,
-                 processing_time="10 seconds", output_mode="complete")
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        write_batch(df.withColumn("written_at", F.lit(datetime.now())), out, batch_name(df, batch_id))
+
+    return start(agg, write, checkpoint, available_now, processing_time="10 seconds", output_mode="complete")
 
 
 def current_ranking(spark: SparkSession, kind: str, out: str) -> DataFrame:
     """The ranking over the newest complete totals written by the stream."""
     _, rank = TOTALS[kind]
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(out)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    batches = [int(s.getPath().getName().split("=", 1)[1]) for s in fs.listStatus(path)
-               if s.getPath().getName().startswith("batch_id=")
-               and path_exists(spark, f"{out}/{s.getPath().getName()}/_SUCCESS")]
-    return rank(spark.read.parquet(f"{out}/batch_id={max(batches)}"))
+    totals = spark.read.parquet(out)
+    newest = totals.agg(F.max("written_at").alias("written_at"))
+    return rank(totals.join(F.broadcast(newest), "written_at"))

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-import zlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from railyard.contracts import Contract
+from railyard.operators.messages import POSITION, decode_values
+from railyard.sinks.files import write_batch
+
 
 def start(stream: DataFrame, handle_batch: Callable[[DataFrame, int], None], checkpoint: str,
           available_now: bool = True, processing_time: str | None = None,
@@ -28,9 +33,26 @@ def start(stream: DataFrame, handle_batch: Callable[[DataFrame, int], None], che
     return w.start()
 
 
-def batch_name(checkpoint: str, batch_id: int) -> str:
-    """A name for a micro-batch that no query with another checkpoint uses."""
-    return f"{zlib.crc32(checkpoint.encode()):08x}-{batch_id}"
+def batch_name(batch: DataFrame, batch_id: int) -> str:
+    """A name for a micro-batch that no other query uses.
+
+    It holds the id that Spark keeps in the query's checkpoint, so a retried
+    batch has the same name, and a new query into the same target has others.
+    """
+    return f"{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
+
+
+@contextmanager
+def decoded_batch(batch: DataFrame, contract: Contract, schema_id: int, rejects: str, name: str) -> Iterator[DataFrame]:
+    """The records of a micro-batch of messages (``value`` and position); undecodable ones go to ``rejects``."""
+    decoded = decode_values(batch, contract, schema_id).persist()
+    try:
+        # A retried batch may find all its output written, but the stream's state must still pass over its rows.
+        decoded.count()
+        write_batch(decoded.where(~F.col("decoded")).select(*POSITION, F.lit("malformed").alias("reason")), rejects, name)
+        yield decoded.where("decoded").select(*POSITION, *contract.names)
+    finally:
+        decoded.unpersist()
 
 
 def run_to_end(query: StreamingQuery) -> None:

@@ -1,4 +1,4 @@
-"""Trip topic consumer and raw-file replay publisher."""
+"""Trip topic consumer, raw-file replay publisher and current vehicle positions."""
 
 from __future__ import annotations
 
@@ -7,40 +7,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from railyard.contracts import SHIPMENT, TRIP_SCHEMA_ID, TRIP_STORED_COLUMNS
-from railyard.operators.messages import POSITION, decode_values, distinct_positions, drop_empty
-from railyard.operators.trips import enrich_trips, with_document_id
-from railyard.sinks.files import record_positions, unseen_positions, write_batch
-from railyard.sources.files import csv_stream
+from railyard.operators.messages import POSITION, drop_empty
+from railyard.operators.trips import RAW_COLUMNS, RAW_RENAMES, enrich_trips, latest_positions, with_document_id
+from railyard.sinks.files import write_batch
+from railyard.sources.files import csv_stream, parquet_stream
 from railyard.sources.topics import topic_stream
-from railyard.streaming.runner import batch_name, start
-
-RAW_TRIP_COLUMNS = [*SHIPMENT.names, "Remarks"]
-
-
-def ingest_trip_batch(batch: DataFrame, batch_id: int, collection: str, rejects: str,
-                      schema_id: int = TRIP_SCHEMA_ID) -> None:
-    """Store one batch of trip messages; ``_id`` comes from the message position."""
-    positions = f"{collection}/_positions"
-    msgs = unseen_positions(distinct_positions(drop_empty(batch)), positions, batch_id)
-    dec = decode_values(msgs, SHIPMENT, schema_id).persist()
-    try:
-        good = enrich_trips(dec.where(F.col("decoded")).select(*POSITION, *SHIPMENT.names))
-        trips = with_document_id(good, *[F.col(c) for c in POSITION]).select(*TRIP_STORED_COLUMNS)
-        write_batch(trips, collection, batch_id)
-        write_batch(dec.where(~F.col("decoded")).select(*POSITION, F.lit("malformed").alias("reason")),
-                    rejects, batch_id)
-        record_positions(dec, positions, batch_id)
-    finally:
-        dec.unpersist()
+from railyard.streaming.deliveries import first_deliveries
+from railyard.streaming.runner import batch_name, decoded_batch, start
 
 
 def start_trip_ingest(spark: SparkSession, topic: str, collection: str, rejects: str, checkpoint: str,
                       available_now: bool = True, max_files_per_trigger: int | None = None,
                       schema_id: int = TRIP_SCHEMA_ID) -> StreamingQuery:
-    """Consume the trip topic from the earliest offset into the trip collection."""
-    stream = topic_stream(spark, topic, checkpoint, "earliest", max_files_per_trigger)
-    return start(stream, lambda df, bid: ingest_trip_batch(df, bid, collection, rejects, schema_id),
-                 checkpoint, available_now, processing_time="10 seconds")
+    """Consume the trip topic from the earliest offset into the trip collection.
+
+    ``_id`` comes from the message position.
+    """
+    def ingest(batch: DataFrame, batch_id: int) -> None:
+        name = batch_name(batch, batch_id)
+        with decoded_batch(batch, SHIPMENT, schema_id, rejects, name) as records:
+            trips = with_document_id(enrich_trips(records), *[F.col(c) for c in POSITION])
+            write_batch(trips.select(*TRIP_STORED_COLUMNS), collection, name)
+
+    stream = drop_empty(topic_stream(spark, topic, checkpoint, "earliest", max_files_per_trigger)).select(*POSITION, "value")
+    return start(first_deliveries(stream), ingest, checkpoint, available_now, processing_time="10 seconds")
 
 
 def trip_collection(spark: SparkSession, collection: str) -> DataFrame:
@@ -48,22 +38,6 @@ def trip_collection(spark: SparkSession, collection: str) -> DataFrame:
     return spark.read.parquet(collection).select(*TRIP_STORED_COLUMNS)
 
 
-def raw_file_stream(spark: SparkSession, folder: str, columns: list[str],
-                    max_files_per_trigger: int = 1) -> DataFrame:
-    """Raw CSV files arriving in ``folder`` as a stream, with source file and row order.
-
-    Multi-line CSV files are never split, so each file is read start to end
-    by one task and the row order within the file is the task's row order.
-    """
-    return csv_stream(spark, folder, columns, max_files_per_trigger).withColumn(
-        "source_file", F.col("_metadata.file_path"))
-
-
-def with_read_order(batch: DataFrame) -> DataFrame:
-    """Number rows in read order; inside one unsplit file this is the file's row order."""
-    return batch.withColumn("source_row", F.monotonically_increasing_id())
-
-
 def start_trip_replay(spark: SparkSession, folder: str, topic: str, rejects: str, checkpoint: str,
                       max_files_per_trigger: int = 1, available_now: bool = True,
                       schema_id: int = TRIP_SCHEMA_ID, partitions: int = 12) -> StreamingQuery:
@@ -71,7 +45,24 @@ def start_trip_replay(spark: SparkSession, folder: str, topic: str, rejects: str
     from railyard.plans.trips import publish_trip_rows
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        publish_trip_rows(with_read_order(batch), topic, rejects, batch_name(checkpoint, batch_id), schema_id, partitions)
+        publish_trip_rows(batch, topic, rejects, batch_name(batch, batch_id), schema_id, partitions)
 
-    stream = raw_file_stream(spark, folder, RAW_TRIP_COLUMNS, max_files_per_trigger)
+    stream = csv_stream(spark, folder, RAW_COLUMNS, RAW_RENAMES, max_files_per_trigger)
     return start(stream, handle, checkpoint, available_now, processing_time="10 seconds")
+
+
+def start_vehicle_positions(spark: SparkSession, trips: str, out: str, checkpoint: str,
+                            available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep the latest known position of every vehicle while trips are added to a collection.
+
+    Spark's state holds one row per vehicle.  A batch writes the vehicles it
+    has news of, so its output does not grow with the fleet.
+    """
+    positions = latest_positions(parquet_stream(spark, trips, max_files_per_trigger))
+    return start(positions, lambda df, bid: write_batch(df, out, batch_name(df, bid)), checkpoint, available_now,
+                 processing_time="10 seconds", output_mode="update")
+
+
+def vehicle_positions(spark: SparkSession, out: str) -> DataFrame:
+    """The latest known position of every vehicle, from all that :func:`start_vehicle_positions` wrote."""
+    return latest_positions(spark.read.parquet(out).withColumn("gps_valid", F.lit(True)))

@@ -11,17 +11,19 @@ from pyspark.sql import functions as F
 from railyard.functions.cells import parse_number
 from railyard.functions.ids import canonical_uuid
 from railyard.functions.times import iso_timestamp, parse_timestamp
-from railyard.contracts import SHIPMENT
+from railyard.contracts import ORDER, SHIPMENT
 from railyard.operators.changes import capture_poll
 from railyard.plans import orders, products, trips
 from railyard.sinks.topics import publish, read_topic
-from railyard.streaming.runner import batch_name
+from railyard.sources.files import csv_rows, csv_stream
+
+UUID = "0" * 8 + "-0000-0000-0000-" + "0" * 12
 
 
 def test_offsets_stay_consecutive_whatever_the_publishes_are_called(spark, scratch):
     for name in ("load-1", "load-9", "load-10", "2", "load-10"):
         rows = spark.createDataFrame([(f"k{i}", b"v", 0, i) for i in range(3)], "key string, value binary, partition int, seq int")
-        publish(rows, f"{scratch}/topic", "t", ["seq"], name)
+        publish(rows, f"{scratch}/topic", "t", name, ["seq"])
     assert sorted(r.offset for r in read_topic(spark, f"{scratch}/topic").collect()) == list(range(12))
 
 
@@ -31,19 +33,15 @@ def test_interrupted_poll_is_sent_once(spark, scratch, monkeypatch):
     store = products.CursorStore.save
     monkeypatch.setattr(products.CursorStore, "save", lambda *a: (_ for _ in ()).throw(RuntimeError("stopped")))
     with pytest.raises(RuntimeError):
-        products.publish_first_poll(spark.createDataFrame([row(i) for i in range(3)], schema), scratch)
+        products.publish_poll(spark.createDataFrame([row(i) for i in range(3)], schema), scratch)
     monkeypatch.setattr(products.CursorStore, "save", store)
     later = spark.createDataFrame([row(i) for i in range(5)], schema)
     for _ in range(2):
-        products.publish_first_poll(later, scratch)
+        products.publish_poll(later, scratch)
     keys = sorted(r.key.decode() for r in read_topic(spark, f"{scratch}/topic").collect())
     assert keys == ["0", "1", "2", "3", "4"]
 
 
-def test_batches_of_two_queries_have_different_names():
-    assert batch_name("/a", 0) != batch_name("/b", 0) and batch_name("/a", 1) == batch_name("/a", 1)
-
-
 def test_trailing_line_breaks_are_junk(spark):
     made = spark.createDataFrame([("12\n", "0" * 32 + "\n", "2025-01-01 00:00:00\n")], "n string, u string, t string")
     assert made.select(parse_number(F.col("n")), canonical_uuid(F.col("u")), parse_timestamp(F.col("t"))).first() == (None, None, None)
@@ -89,6 +87,60 @@ def test_growing_folder_stores_every_row_once(spark, scratch):
         assert sorted(r.BookingID for r in trips.trip_rejects(spark, f"{scratch}/rejects").collect()) == ["b0", "b10", "b15", "b20", "b25", "b5"]
 
 
+def test_restored_file_takes_the_place_of_its_successor(spark, scratch):
+    folder = f"{scratch}/in"
+    os.mkdir(folder)
+    load = lambda: {r.BookingID for r in trips.ingest_trip_folder(spark, folder, f"{scratch}/trips", f"{scratch}/rejects").collect()}
+    for numbers, time in ((range(1, 3), 10 ** 9), (range(6, 9), 10 ** 9 + 50), (range(1, 3), 10 ** 9), (range(6, 9), 10 ** 9 + 50)):
+        _trip_file(f"{folder}/one.csv", numbers, SHIPMENT.names)
+        os.utime(f"{folder}/one.csv", (time, time))
+        assert load() == load() == {f"b{i}" for i in numbers}
+
+
+@pytest.mark.parametrize("width", [1, 2, 3, 150])
+def test_csv_files_of_any_width(spark, scratch, width):
+    os.mkdir(f"{scratch}/in")
+    names = [f"c{i}" for i in range(width)]
+    with open(f"{scratch}/in/a.csv", "w", newline="") as f:
+        w = csv.writer(f)
+        w.writerows([names, *([f'{n} "{r}",\n é' for n in names] for r in range(3)), [""] * (width - 1) + ["x" * 200_000]])
+    wanted = ["last", "c0", "absent"]
+    read = lambda rows: [tuple(r)[:3] for r in rows.orderBy("source_row").collect()]
+    expected = [(f'{names[-1]} "{r}",\n é', f'c0 "{r}",\n é', None) for r in range(3)] + [("x" * 200_000, None, None)]
+    if width > 1:
+        rename = {names[-1]: "last"}
+        assert read(csv_rows(spark, f"{scratch}/in", wanted, rename)) == expected
+        q = csv_stream(spark, f"{scratch}/in", wanted, rename).writeStream.format("parquet").option("checkpointLocation", f"{scratch}/cp")
+        q.option("path", f"{scratch}/out").trigger(availableNow=True).start().awaitTermination()
+        assert read(spark.read.parquet(f"{scratch}/out")) == expected
+    else:
+        assert [r.c0 for r in csv_rows(spark, f"{scratch}/in", ["c0"]).orderBy("source_row").collect()][:3] == [e[1] for e in expected[:3]]
+
+
+def test_order_files_count_in_name_order(spark, scratch):
+    """Made-up order files; the one with the greater name is the older one."""
+    os.mkdir(f"{scratch}/in")
+    for name, status, time in (("part-1", "first", 2000), ("part-2", "second", 1000)):
+        with open(f"{scratch}/in/{name}.csv", "w", newline="") as f:
+            csv.writer(f).writerows([ORDER.names, [UUID, UUID, status, "2025-01-01 00:00:00", "", "", "", ""]])
+        os.utime(f"{scratch}/in/{name}.csv", (time, time))
+    for _ in range(2):
+        loaded = orders.load_order_files(spark, f"{scratch}/in", f"{scratch}/table", f"{scratch}/rejects").collect()
+        assert [r.order_status for r in loaded] == ["second"]
+
+
+def test_publish_after_one_that_broke_off(spark, scratch):
+    """The second publish left its messages but never finished; offsets go on after them all the same."""
+    publishes = {name: spark.createDataFrame([(f"k{i}", b"v", 0, i) for i in range(3)], "key string, value binary, partition int, seq int") for name in "abc"}
+    for name, rows in publishes.items():
+        publish(rows, f"{scratch}/topic", "t", name, ["seq"])
+        if name == "b":
+            os.remove(f"{scratch}/topic/batch_id=b/_SUCCESS")
+    publish(publishes["b"], f"{scratch}/topic", "t", "b", ["seq"])
+    offsets = [r.offset for r in read_topic(spark, f"{scratch}/topic").collect()]
+    assert len(offsets) == len(set(offsets)) == 9
+
+
 def _once(rows):
     assert len({r._id for r in rows}) == len({r.BookingID for r in rows}) == len(rows)
     return rows

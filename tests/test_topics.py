@@ -12,10 +12,10 @@ def _messages(spark, rows):
 def test_offsets_continue_and_retries_send_nothing_twice(spark, scratch):
     # A hot key: most rows share one partition.
     first = _messages(spark, [(f"k{i % 3}", bytearray([i % 256]), 0 if i % 10 else 1, i) for i in range(200)])
-    publish(first, scratch, "t", ["seq"], "0")
-    publish(first, scratch, "t", ["seq"], "0")          # retried publish
+    publish(first, scratch, "t", "0", ["seq"])
+    publish(first, scratch, "t", "0", ["seq"])          # retried publish
     second = _messages(spark, [("k9", bytearray([1]), 1, i) for i in range(5)])
-    publish(second, scratch, "t", ["seq"], "1")
+    publish(second, scratch, "t", "1", ["seq"])
     stored = read_topic(spark, scratch)
     assert stored.count() == 205
     report = {r.partition: (r.messages, r.min_offset, r.max_offset) for r in delivery_report(stored).collect()}
