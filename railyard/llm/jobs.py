@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railyard.llm import archives, contamination, fingerprints, language, packing, repeats, similarity, token_tables, toxicity, urls
+from railyard.llm import archives, byte_pairs, contamination, fingerprints, language, packing, repeats, similarity, token_tables, toxicity, urls
 from railyard.executors import share_library
 from railyard.llm.learning import held_out
 from railyard.llm.tokens import tokenizer_file
@@ -84,3 +84,11 @@ URL_RULES = [urls.Rule("allow", "org/"), urls.Rule("block", "example.org/es/"),
 def judged_urls(spark: SparkSession, tables: str) -> DataFrame:
     """Whether each page may be used, by URL_RULES and by what its host's other pages were judged."""
     return urls.judge_urls(spark.read.parquet(f"{tables}/pages.parquet"), URL_RULES)
+
+
+def byte_pair_round_trip(spark: SparkSession, tables: str) -> DataFrame:
+    """Encode every document with a byte-level vocabulary and decode it again; checksums of both."""
+    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    rows = byte_pairs.decode(byte_pairs.encode(_documents(spark, tables), ranks), ranks)
+    return rows.select("doc_id", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
+                       F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("data", 256).alias("decoded_sha256"))
