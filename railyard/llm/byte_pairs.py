@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from railyard.llm.memory import WordMemory, gather
 from railyard.llm.text import pieces
 
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -59,7 +60,7 @@ SELECT row, string_agg(bytes, '') AS bytes
 FROM (SELECT row, bytes FROM ids JOIN tokens USING (id) ORDER BY place) GROUP BY row"""
 
 
-class Codec:
+class Codec(WordMemory):
     """The vocabulary of a rank file, and the ids of the words met so far."""
 
     def __init__(self, path: str):
@@ -75,7 +76,7 @@ class Codec:
         self.database.execute(_MERGES)
         self.tokens = {bytes.fromhex(b): i for i, b in self.database.execute("SELECT id, bytes FROM tokens").fetchall()}
         self.letters = np.array([self.tokens[bytes([b])] for b in range(256)], np.int32)
-        self._forget()
+        super().__init__(CACHED_WORDS)
 
     def _query(self, name: str, columns: dict, query: str) -> pa.Table:
         self.database.register(name, pa.table(columns))
@@ -83,9 +84,12 @@ class Codec:
         self.database.unregister(name)
         return table
 
-    def _forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.ids, self.sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+    def forget(self) -> None:
+        self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def learn(self, words: list[str]) -> None:
+        ids, sizes = self.contract(words)
+        self.ids, self.ends = np.concatenate([self.ids, ids]), np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
 
     def contract(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words, and how many each has. A word that is a token by itself is never taken apart."""
@@ -100,23 +104,10 @@ class Codec:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, and where each text's begin and end."""
-        split = [self.split(t) for t in texts]
-        words = list(chain.from_iterable(split))
-        numbers = list(map(self.known.get, words))
-        new = list(dict.fromkeys(w for w, n in zip(words, numbers) if n is None))
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self._forget()
-            new = list(dict.fromkeys(words))
-        if new:
-            ids, sizes = self.contract(new)
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-            self.ids, self.sizes = np.concatenate([self.ids, ids]), np.concatenate([self.sizes, sizes])
-            numbers = list(map(self.known.__getitem__, words))
-        numbers = np.array(numbers, np.int64)
-        sizes, begins = self.sizes[numbers], (np.cumsum(self.sizes) - self.sizes)[numbers]
-        ends = np.concatenate([[0], np.cumsum(sizes)])
-        ids = self.ids[np.repeat(begins - ends[:-1], sizes) + np.arange(ends[-1])]
-        return ids, ends[np.cumsum([0, *map(len, split)])]
+        words = [self.split(t) for t in texts]
+        numbers = self.numbers(list(chain.from_iterable(words)))
+        ids, at = gather(self.ids, self.ends, numbers)
+        return ids, at[np.cumsum([0, *map(len, words)])]
 
     def decode(self, ids: np.ndarray, at: np.ndarray) -> list[bytes]:
         """The bytes of each run ids[at[i]:at[i + 1]]."""

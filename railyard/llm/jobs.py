@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railyard.llm import archives, byte_pairs, contamination, fingerprints, language, packing, repeats, similarity, token_tables, toxicity, urls
+from railyard.llm import alignment, archives, byte_pairs, contamination, fingerprints, language, packing, repeats, similarity, token_tables, toxicity, urls
 from railyard.executors import share_library
 from railyard.llm.learning import held_out
 from railyard.llm.tokens import tokenizer_file
@@ -92,3 +92,8 @@ def byte_pair_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     rows = byte_pairs.decode(byte_pairs.encode(_documents(spark, tables), ranks), ranks)
     return rows.select("doc_id", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
                        F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("data", 256).alias("decoded_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    """How the tokens of two vocabularies lie over each other in every document, and how usual each link is."""
+    return alignment.align(_documents(spark, tables), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
