@@ -16,12 +16,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from railyard.llm.memory import WordMemory, gather
 from railyard.llm.text import pieces
 
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-CACHED_WORDS, CHUNK_BYTES = 500_000, 2 << 20
+CACHED_WORDS, QUERY_WORDS, CHUNK_BYTES = 300_000, 20_000, 1 << 20
 _CODECS: dict[str, Codec] = {}
 
 _TOKENS = """
@@ -88,8 +89,9 @@ class Codec(WordMemory):
         self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def learn(self, words: list[str]) -> None:
-        ids, sizes = self.contract(words)
-        self.ids, self.ends = np.concatenate([self.ids, ids]), np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
+        ids, sizes = zip(*(self.contract(words[i:i + QUERY_WORDS]) for i in range(0, len(words), QUERY_WORDS)))
+        self.ids = np.concatenate([self.ids, *ids])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.concatenate(sizes))])
 
     def contract(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words, and how many each has. A word that is a token by itself is never taken apart."""
@@ -143,18 +145,21 @@ def encode(docs: DataFrame, ranks: str) -> DataFrame:
 
 
 def decode(rows: DataFrame, ranks: str) -> DataFrame:
-    """rows with `data`, the bytes that `tokens` stands for; null tokens give none.
+    """rows with `data` added, the bytes that `tokens` stands for; null tokens give none.
 
     An id that the vocabulary lacks stands for nothing. Other columns are kept.
     """
-    @F.arrow_udf("binary")
-    def join(tokens: pa.Array) -> pa.Array:
-        out = []
-        ends = np.cumsum(pc.fill_null(pc.binary_length(tokens), 0).to_numpy(zero_copy_only=False) // 4)
-        # Some million ids at a time, or one row if it has more.
-        for part in np.split(np.arange(len(tokens)), np.flatnonzero(np.diff(ends // CHUNK_BYTES)) + 1):
-            lists = [np.frombuffer(tokens[i].as_py() or b"", "<u4") for i in part]
-            out += codec(ranks).decode(np.concatenate([np.zeros(0, "<u4"), *lists]), np.cumsum([0, *map(len, lists)]))
-        return pa.array(out, pa.binary())
-
-    return rows.withColumn("data", join("tokens"))
+    place = rows.columns.index("tokens")
+    schema = T.StructType([*rows.schema.fields, T.StructField("data", T.BinaryType())])
+
+    def run(batches):
+        for batch in batches:
+            tokens = batch.column(place)
+            ends = np.cumsum(pc.fill_null(pc.binary_length(tokens), 0).to_numpy(zero_copy_only=False)) // (4 * CHUNK_BYTES)
+            # About a million ids at a time, or one row if it has more.
+            for part in np.split(np.arange(len(tokens)), np.flatnonzero(np.diff(ends)) + 1) if len(tokens) else []:
+                lists = [np.frombuffer(tokens[i].as_py() or b"", "<u4") for i in part]
+                data = codec(ranks).decode(np.concatenate(lists), np.cumsum([0, *map(len, lists)]))
+                yield pa.RecordBatch.from_arrays([*batch.slice(part[0], len(part)).columns, pa.array(data, pa.binary())], names=schema.names)
+
+    return rows.mapInArrow(run, schema)
