@@ -176,8 +176,9 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
                                                          names=[c.split()[0] for c in RECORD.split(", ")])
 
+    # A given number of partitions is kept, however short the list of files is.
     files = spark.read.parquet(f"{folder}/index").select("file").distinct()
-    return files.mapInArrow(run, RECORD)
+    return files.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "file").mapInArrow(run, RECORD)
 
 
 def read_record(entry) -> tuple:

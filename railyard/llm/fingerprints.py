@@ -45,16 +45,33 @@ def as_text(fingerprint: Column) -> Column:
                     F.array_join(F.transform(fingerprint.hashes, lambda h: F.hex(h)), "."))
 
 
+def _comparable(x: Column, other: Column) -> Column:
+    """The hashes of x that a fingerprint like `other` would hold."""
+    return F.when(x.whole & ~other.whole, F.filter(x.hashes, lambda h: h < _THRESHOLD)).otherwise(x.hashes)
+
+
 def likeness(a: Column, b: Column) -> Column:
     """Estimated Jaccard similarity of two texts' shingles, 0 to 1; 1 for two texts without words."""
-    def below(x: Column, other: Column) -> Column:
-        return F.when(x.whole & ~other.whole, F.filter(x.hashes, lambda h: h < _THRESHOLD)).otherwise(x.hashes)
-
-    left, right = below(a, b), below(b, a)
+    left, right = _comparable(a, b), _comparable(b, a)
     shared, total = F.size(F.array_intersect(left, right)), F.size(left) + F.size(right)
     return F.when(a == b, 1.0).when(b.isNull() | (total == 0), 0.0).otherwise(shared / F.greatest(total - shared, F.lit(1)))
 
 
+def containment(part: Column, text: Column) -> Column:
+    """Estimated share of the shingles of `part` that `text` has too, 0 to 1, however much longer it is.
+
+    Null if no hash of `part` lies below the threshold of `text`, as for a very short part.
+    """
+    known = _comparable(part, text)
+    return F.size(F.array_intersect(known, text.hashes)) / F.nullif(F.size(known), F.lit(0))
+
+
+def merged(a: Column, b: Column) -> Column:
+    """The fingerprint of two texts together, whose shingles are those of either."""
+    both = F.sort_array(F.array_union(_comparable(a, b), _comparable(b, a)))
+    return F.struct((a.whole & b.whole).alias("whole"), both.alias("hashes"))
+
+
 def with_next(docs: DataFrame, columns: list[str], name: str) -> DataFrame:
     """Add the struct `name` with `columns` of the next row by doc_id; the last row gets the first.
 

@@ -210,7 +210,7 @@ def _compare(words: int, percent: int):
     return run
 
 
-def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, row_key: str | None = None) -> DataFrame:
     """Group documents that are linked, directly or through others, by similar shingle sets.
 
     A document's set holds its distinct runs of `words` words (split at white space,
@@ -221,12 +221,11 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
 
     Documents without words, null texts included, are linked with nothing. Rows with a
     null doc_id take part, and get the smallest doc_id of their group or null. Repeated
-    rows are documents of their own. Texts are found again by `row_key`, a number of each
-    row's own, which is made if docs has none. Other columns are ignored. An empty table
+    rows are documents of their own. Texts are found again by a number of each row's own,
+    the stored column that `row_key` names, or else one made here. Other columns are ignored. An empty table
     gives no rows.
     """
-    own_key = [c for c in docs.columns if c == "row_key"]
-    docs = keyed(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *own_key))
+    docs = keyed(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *([F.col(row_key).alias("row_key")] if row_key else [])))
     sets = stored(docs.mapInArrow(_sketch(words, percent), "doc_id long, row_key long, n_shingles long, set_id long, level long"), "shingle-sets")
     distinct = (sets.where("set_id is not null").groupBy("set_id")
                 .agg(F.min("doc_id").alias("doc_id"), F.min("row_key").alias("row_key"), F.count("*").alias("copies"), F.max("n_shingles").alias("n"), F.max("level").alias("level")))
