@@ -2,7 +2,10 @@
 
 from pyspark.sql import functions as F
 
+from railyard.contracts import ORDER, ORDER_SCHEMA_ID, PRODUCT, PRODUCT_SCHEMA_ID
+from railyard.plans.topics import delivery_audit
 from railyard.sinks.topics import delivery_report, publish, read_topic
+from tests.avro_model import decode
 
 
 def _messages(spark, rows):
@@ -25,3 +28,17 @@ def test_offsets_continue_and_retries_send_nothing_twice(spark, scratch):
     assert p0 == [i % 256 for i in range(200) if i % 10]
     late = [r.offset for r in stored.where(F.col("batch_id") == "1").orderBy("offset").collect()]
     assert late == [20, 21, 22, 23, 24]
+
+
+def test_delivery_audit_equals_a_plain_count(spark, small):
+    expected = {}
+    for table, contract, schema_id in (("order_messages", ORDER, ORDER_SCHEMA_ID), ("product_messages", PRODUCT, PRODUCT_SCHEMA_ID)):
+        partitions = {}
+        for r in spark.read.parquet(f"{small}/{table}.parquet").collect():
+            partitions.setdefault((r.topic, r.partition), []).append((r.offset, bytes(r.value or b"")))
+        for place, rows in partitions.items():
+            values = dict(rows)
+            broken = sum(1 for v in values.values() if v and decode(contract, v, schema_id) is None)
+            expected[place] = (len(values), min(values), max(values), sum(1 for v in values.values() if not v), len(rows) - len(values), broken)
+    assert {(r.topic, r.partition): tuple(r)[2:] for r in delivery_audit(spark, small).collect()} == expected
+    assert all(any(v[i] for v in expected.values()) for i in (3, 4, 5))
