@@ -13,9 +13,13 @@ _ISO = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?\z"
 TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?)?\z"
 
 
-def parse_timestamp(c: Column) -> Column:
-    """Text to ``timestamp_ntz``; null when null or not a valid timestamp."""
-    return F.when(c.rlike(TIMESTAMP_PATTERN), c.try_cast("timestamp_ntz"))
+# yyyy-MM-dd HH:mm:ss and nothing else.
+WHOLE_SECONDS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+
+
+def parse_timestamp(c: Column, pattern: str = TIMESTAMP_PATTERN) -> Column:
+    """Text to ``timestamp_ntz``; null when null, not of the ``pattern``, or not a valid timestamp."""
+    return F.when(c.rlike(pattern), c.try_cast("timestamp_ntz"))
 
 
 def is_bad_timestamp(c: Column) -> Column:
@@ -32,6 +36,21 @@ def iso_timestamp(ts: Column) -> Column:
         F.concat(whole, F.lit("."), F.rpad(F.substring(text, 21, 6), 6, "0")))
 
 
+def seconds_between(start: Column, end: Column) -> Column:
+    """Whole seconds from one ``timestamp_ntz`` to another."""
+    return (end - start).cast("interval second").cast("bigint")
+
+
+def month_number(ts: Column) -> Column:
+    """Calendar months counted through, so that neighbouring months differ by one."""
+    return F.year(ts) * 12 + F.month(ts) - 1
+
+
+def month_start(number: Column) -> Column:
+    """The first day of the month with this number."""
+    return F.make_date(F.floor(number / 12).cast("int"), (number % 12 + 1).cast("int"), F.lit(1))
+
+
 def weekday_name(ts: Column) -> Column:
     """Full English weekday name, Monday to Sunday."""
     return F.date_format(ts, "EEEE")

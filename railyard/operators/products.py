@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railyard.functions.rounding import round2, wire_float
 from railyard.functions.times import iso_timestamp
+from railyard.operators.upsert import beside
 
 DISCOUNTED = "ELECTRONICS"
 DISCOUNT_FACTOR = 0.9
@@ -49,23 +50,6 @@ def unsendable_reason(df: DataFrame) -> Column:
     return F.when(out_of_range, F.lit("id out of range")).when(nulls, F.lit("null field"))
 
 
-def _beside(rows: DataFrame, value: str, name: str, before: bool) -> DataFrame:
-    """Add ``name``: ``value`` of the product's version before or after each one, null at the end.
-
-    Versions are lined up day by day and the days by their outermost version,
-    so a product with a large share of the rows is spread over many tasks.
-    """
-    day = F.to_date("valid_from")
-    rows = rows.withColumn("_day", day)
-    shift = F.lag if before else F.lead
-    outermost = F.max_by if before else F.min_by
-    days = rows.groupBy("id", "_day").agg(outermost(value, "valid_from").alias("_edge"))
-    days = days.select("id", "_day", shift("_edge").over(Window.partitionBy("id").orderBy("_day")).alias("_outside"))
-    inside = shift(value).over(Window.partitionBy("id", "_day").orderBy("valid_from"))
-    return (rows.withColumn("_inside", inside).join(days, ["id", "_day"])
-            .withColumn(name, F.coalesce("_inside", "_outside")).drop("_day", "_inside", "_outside"))
-
-
 def price_periods(versions: DataFrame, seq: list[str]) -> DataFrame:
     """One row per product and period of unchanged price, from its versions.
 
@@ -74,6 +58,6 @@ def price_periods(versions: DataFrame, seq: list[str]) -> DataFrame:
     start of the next period, null for the last.
     """
     single = versions.groupBy("id", "valid_from").agg(F.max_by("price", F.struct(*seq)).alias("price"))
-    changed = (_beside(single, "price", "_previous", before=True)
+    changed = (beside(single, "id", "valid_from", "price", "_previous", before=True)
                .where(F.col("_previous").isNull() | (F.col("price") != F.col("_previous"))))
-    return _beside(changed, "valid_from", "valid_to", before=False).select("id", "price", "valid_from", "valid_to")
+    return beside(changed, "id", "valid_from", "valid_from", "valid_to", before=False).select("id", "price", "valid_from", "valid_to")

@@ -14,7 +14,7 @@ from railyard.operators.messages import POSITION, encode_messages
 from railyard.operators.products import PRODUCT_FIELDS, price_periods, transform_products, unsendable_reason, wire_rows
 from railyard.session import work_dir
 from railyard.sinks.files import materialize, write_batch
-from railyard.sinks.topics import publish
+from railyard.sinks.topics import publish, read_topic
 from railyard.streaming import products as S
 from railyard.streaming.runner import run_to_end
 from railyard.sources.files import table_scan, with_source_position
@@ -83,6 +83,28 @@ def published_products(spark: SparkSession, tables: str) -> DataFrame:
     return stored.select(F.col("key").cast("string").alias("key"), "value", "partition")
 
 
+def resync_topic(table: DataFrame, topic: str, rejects: str, name: str) -> DataFrame:
+    """Send what the readers of a product topic need to hold the same products as ``table`` again.
+
+    Readers keep the value of each key's latest message, and drop a key whose value is
+    null.  Products that they hold as they are send nothing; products that
+    the table lacks are sent with a null value.  Rows that cannot be framed go to
+    ``rejects``, and readers keep what they have of them.  Of rows with one id the last
+    updated counts.  A run that is repeated under its ``name`` sends nothing twice.
+    Returns the messages sent.
+    """
+    messages, refused = product_messages(table)
+    write_batch(refused, rejects, name)
+    wanted = messages.groupBy("key").agg(F.max_by(F.struct("value", "partition"), F.struct("last_updated", "value")).alias("_sent")).select("key", "_sent.*")
+    held = (read_topic(table.sparkSession, topic).groupBy(F.col("key").cast("string").alias("key"))
+            .agg(F.max_by(F.struct(F.col("value").alias("held"), "partition"), "offset").alias("_held"))
+            .select("key", "_held.*").where("held is not null"))
+    changed = wanted.join(held.select("key", "held"), "key", "left").where(~F.col("value").eqNullSafe(F.col("held")))
+    gone = held.join(table.select(F.col("id").cast("string").alias("key")), "key", "left_anti")
+    due = changed.select("key", "value", "partition").unionByName(gone.select("key", F.lit(None).cast("binary").alias("value"), "partition"))
+    return publish(due, topic, PRODUCT_TOPIC, f"resync-{name}", order=["key"])
+
+
 def decoded_product_messages(spark: SparkSession, tables: str) -> DataFrame:
     """Distinct non-empty product messages decoded into typed product records."""
     root = work_dir(spark, "product-decode")

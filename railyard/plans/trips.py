@@ -12,6 +12,7 @@ from railyard.contracts import SHIPMENT, SHIPMENT_VERSIONS, TRIP_SCHEMA_ID, TRIP
 from railyard.functions.cells import parse_number
 from railyard.functions.ids import document_id, key_partition
 from railyard.operators import analytics as A
+from railyard.operators import journeys as J
 from railyard.operators.messages import POSITION as MESSAGE
 from railyard.operators.messages import decode_values, drop_empty, encode_messages, frame_schema_id
 from railyard.operators.numbering import number_rows
@@ -257,6 +258,16 @@ def fleet_summary(spark: SparkSession, tables: str) -> DataFrame:
     return A.fleet_efficiency(stored_trips(spark, tables))
 
 
+def vehicle_months(spark: SparkSession, tables: str) -> DataFrame:
+    """How much of each month every vehicle was on the road; overlapping trips count once."""
+    return J.vehicle_utilisation(stored_trips(spark, tables))
+
+
+def expected_arrivals(spark: SparkSession, tables: str) -> DataFrame:
+    """When each trip under way will arrive, from how long earlier trips on its route took."""
+    return J.arrival_forecast(stored_trips(spark, tables))
+
+
 def partition_trips_by_vehicle(trips: DataFrame, partitions: int = PARTITIONS) -> DataFrame:
     """Topic partition and per-partition send sequence of each stored trip.
 
