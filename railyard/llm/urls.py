@@ -44,35 +44,57 @@ def matching_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
     return found
 
 
-def path_templates(paths: DataFrame, min_count: int = 5, enough: int = 20) -> tuple[DataFrame, int]:
-    """paths with the `template` of each, and the number of levels in the longest template.
+def _along_common_segments(paths: DataFrame, at: Column, min_count: int) -> DataFrame:
+    """Take every branch of `min_count` pages or more on to where its paths part or the first of them ends.
+
+    What all paths of a branch begin with is what the first and the last in order begin with.
+    """
+    left = F.slice("segments", at + 1, F.size("segments"))
+    parts = F.array_position(F.zip_with("low", "high", lambda a, b: a.eqNullSafe(b)), False).cast("int")
+    common = (paths.groupBy("host", "template").agg(F.sum("pages").alias("n"), F.min(left).alias("low"), F.max(left).alias("high"))
+              .where(F.col("n") >= min_count)
+              .select("host", "template", F.when(parts == 0, F.size("low")).otherwise(parts - 1).alias("common")).where("common > 0"))
+    further = F.concat("template", F.lit("/"), F.array_join(F.slice("segments", at + 1, F.col("common")), "/"))
+    return paths.join(common, ["host", "template"], "left").select(
+        *[c for c in paths.columns if c not in ("template", "nodes")],
+        F.coalesce(further, "template").alias("template"),
+        F.when(F.col("common") > 0, F.array_append("nodes", at + F.col("common"))).otherwise(F.col("nodes")).alias("nodes"))
+
+
+def path_templates(paths: DataFrame, min_count: int = 5, enough: int = 20) -> DataFrame:
+    """paths with the `template` of each, and `nodes`: how many segments each branch on the way to it has.
 
     A segment with `enough` pages stays, however large its host is. One with fewer, but
     `min_count` at least, stays unless more than four times as many segments beside it
     recur, as numbers of users or products do. Below a branch of fewer than `min_count`
-    pages, one wildcard stands for the rest of the path, so single long paths add no levels.
+    pages, one wildcard stands for the rest of the path. The work is done in rounds, as many
+    as branches fork on the way to a page, however many segments lie between the forks.
     """
-    rest = paths.withColumn("template", F.lit("")).withColumn("ends", F.size("segments") == 0)
-    ended, level = [], 0
+    at = F.coalesce(F.try_element_at("nodes", F.lit(-1)), F.lit(0))
+    rest = paths.withColumns({"template": F.lit(""), "nodes": F.array().cast("array<int>"), "ends": F.size("segments") == 0})
+    ended = []
     while True:
         rest = stored(rest, "url-templates")
         ended.append(rest.where("ends").drop("ends"))
-        rest = rest.where("not ends").withColumn("segment", F.get("segments", F.lit(level)))
+        rest = rest.where("not ends").drop("ends")
         if rest.isEmpty():
-            break
-        level += 1
-        children = rest.groupBy("host", "template", "segment").agg(F.sum("pages").alias("n"))
+            return reduce(DataFrame.unionByName, ended)
+        # A path that ends where its branch forks has no further segment.
+        rest = _along_common_segments(rest, at, min_count).withColumn("segment", F.get("segments", at))
+        children = rest.where("segment is not null").groupBy("host", "template", "segment").agg(F.sum("pages").alias("n"))
         branches = (children.groupBy("host", "template").agg(F.sum("n").alias("all"), F.count_if(F.col("n") >= min_count).alias("recurring"))
                     .where(F.col("all") >= min_count))
         constant = (children.where(F.col("n") >= min_count).join(branches, ["host", "template"])
                     .where(F.col("n") >= F.least(F.lit(enough), F.col("recurring") / 4))
                     .select("host", "template", "segment", F.lit(True).alias("constant")))
+        goes_on = F.col("segment").isNotNull()
         rest = (rest.join(constant, ["host", "template", "segment"], "left")
                 .join(branches.select("host", "template", F.lit(True).alias("large")), ["host", "template"], "left")
-                .withColumn("template", F.concat("template", F.lit("/"), F.when(F.col("constant"), F.col("segment")).otherwise("*")))
-                .withColumn("ends", F.col("large").isNull() | (F.size("segments") <= level))
-                .select(*paths.columns, "template", "ends"))
-    return reduce(DataFrame.unionByName, ended), level
+                .select(*paths.columns,
+                        F.when(goes_on, F.concat("template", F.lit("/"), F.when(F.col("constant"), F.col("segment")).otherwise("*")))
+                        .otherwise(F.col("template")).alias("template"),
+                        F.when(goes_on, F.array_append("nodes", at + 1)).otherwise(F.col("nodes")).alias("nodes"),
+                        (~goes_on | F.col("large").isNull() | (F.size("segments") <= at + 1)).alias("ends")))
 
 
 def template_purity(paths: DataFrame, weight: float = 5.0) -> DataFrame:
@@ -83,14 +105,17 @@ def template_purity(paths: DataFrame, weight: float = 5.0) -> DataFrame:
     `segments`, `template` and `purity`. The share is smoothed with `weight` pages of the
     corpus-wide share.
     """
-    rows, depth = path_templates(paths)
-    leaves = rows.groupBy("host", "template").agg(F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"))
+    rows = path_templates(paths)
+    leaves = rows.groupBy("host", "template", "nodes").agg(F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"))
     merged = stored(leaves.withColumn("branch", F.col("template")), "url-branches")
-    share = merged.agg(F.coalesce(F.sum("blocked") / F.nullif(F.sum("labelled"), F.lit(0)), F.lit(0.0))).first()[0]
+    mean = F.coalesce(F.sum("blocked") / F.nullif(F.sum("labelled"), F.lit(0)), F.lit(0.0))
+    share, depth = merged.agg(mean, F.coalesce(F.max(F.size("nodes")), F.lit(0))).first()
 
     for level in range(depth, 0, -1):
-        deep = F.size(F.split("branch", "/")) - 1 == level
-        up = F.when(deep, F.regexp_replace("branch", r"/[^/]*$", "")).otherwise(F.col("branch"))
+        deep = F.size("nodes") == level
+        above = F.slice("nodes", F.lit(1), F.lit(level - 1))
+        start = F.coalesce(F.try_element_at(above, F.lit(-1)), F.lit(0))
+        up = F.when(deep, F.array_join(F.slice(F.split("branch", "/"), F.lit(1), start + 1), "/")).otherwise(F.col("branch"))
         merged = merged.withColumn("parent", up)
         own = merged.groupBy("host", "branch", "parent").agg(F.sum("labelled").alias("n"), F.sum("blocked").alias("k"))
         whole = own.groupBy("host", "parent").agg(F.sum("n").alias("all_n"), F.sum("k").alias("all_k"))
@@ -98,7 +123,9 @@ def template_purity(paths: DataFrame, weight: float = 5.0) -> DataFrame:
         gap = F.abs(F.col("k") / F.greatest("n", F.lit(1)) - p)
         similar = (F.col("n") == 0) | (gap <= 1.96 * F.sqrt(p * (1 - p) / F.greatest("n", F.lit(1))))
         joined = own.join(whole, ["host", "parent"]).select("host", "branch", F.when(similar, F.col("parent")).otherwise(F.col("branch")).alias("to"))
-        merged = stored(merged.drop("parent").join(joined, ["host", "branch"]).withColumn("branch", F.col("to")).drop("to"), "url-branches")
+        joined = merged.drop("parent").join(joined, ["host", "branch"])
+        merged = stored(joined.withColumn("nodes", F.when(deep & (F.col("to") != F.col("branch")), above).otherwise(F.col("nodes")))
+                        .withColumn("branch", F.col("to")).drop("to"), "url-branches")
     purity = (merged.groupBy("host", "branch")
               .agg(((F.sum("blocked") + weight * share) / (F.sum("labelled") + weight)).alias("purity")))
     named = merged.join(purity, ["host", "branch"]).select("host", "template", "purity")
