@@ -77,11 +77,10 @@ class Model:
                 np.where(letters, np.concatenate([*unsure, np.zeros(0, bool)]), True))
 
 
-def train(texts: pa.Array, languages: list[str]) -> Model:
-    """Fit one ridge regression for each code position; its trust falls with its errors."""
+def train(x: np.ndarray, languages: list[str]) -> Model:
+    """Fit one ridge regression for each code position to the n-gram vectors of texts; its trust falls with its errors."""
     names = sorted(set(languages))
     codes = codewords(len(names))
-    x = np.concatenate([np.zeros((0, BUCKETS), np.float32), *(v.astype(np.float32) for v in ngram_vectors(texts))])
     x = np.hstack([x, np.ones((len(x), 1), np.float32)])
     y = codes[np.searchsorted(names, languages)].astype(np.float32)
     weights = np.linalg.solve(x.T @ x + 0.1 * np.eye(x.shape[1], dtype=np.float32), x.T @ y)
@@ -91,17 +90,27 @@ def train(texts: pa.Array, languages: list[str]) -> Model:
 
 
 def learn(docs: DataFrame, limit: int = 2000) -> Model:
-    """Train on at most `limit` documents of each value of `lang`; nulls are left out."""
+    """Train on at most `limit` documents of each value of `lang`; nulls are left out.
+
+    Each text is sent to the one task that trains as a vector, whose size does not depend on its length.
+    """
     rows = docs.where("doc_id is not null and lang is not null and text is not null")
     chosen = sample_per_class(rows.select("doc_id", "lang"), "lang", limit).withColumnRenamed("lang", "_lang")
     rows = rows.select("doc_id", F.col("text").cast("string")).join(F.broadcast(chosen), "doc_id")
 
+    def extract(batches):
+        for batch in batches:
+            vectors = [row.tobytes() for block in ngram_vectors(batch.column(2)) for row in block.astype(np.float32)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(vectors, pa.binary())], names=["doc_id", "_lang", "vector"])
+
     def fit(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        model = train(table["text"].combine_chunks(), table["_lang"].to_pylist())
+        table = table.sort_by([("doc_id", "ascending"), ("vector", "ascending")])
+        vectors = np.frombuffer(b"".join(table["vector"].to_pylist()), np.float32).reshape(-1, BUCKETS)
+        model = train(vectors, table["_lang"].to_pylist())
         return pa.table({"languages": [model.languages], "codes": [model.codes.ravel().astype(float)],
                          "weights": [model.weights.ravel().astype(float)], "trust": [model.trust.astype(float)]})
 
+    rows = rows.select("doc_id", "_lang", "text").mapInArrow(extract, "doc_id long, _lang string, vector binary")
     found = rows.groupBy().applyInArrow(
         fit, "languages array<string>, codes array<double>, weights array<double>, trust array<double>").first()
     if found is None:

@@ -54,11 +54,19 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(sums, -30, 30)))
 
 
-def train(texts: pa.Array, labels: np.ndarray, rounds: int = 6, rate: float = 2.0, l1: float = 8.0, l2: float = 0.0) -> Model:
-    """Fit a model to labelled texts, in the order given. Features of a single text are left out."""
-    sets = [np.unique(f.astype(np.uint32)) for f in features(texts)]
-    seen, counts = np.unique(np.concatenate([np.zeros(0, np.uint32), *sets]), return_counts=True)
-    seen = seen[counts > 1]
+def shared_features(sets: list[np.ndarray], parts: int = 16) -> np.ndarray:
+    """The features of more than one set, ascending; looked for in one part of their range after the other."""
+    found, step = [np.zeros(0, np.uint32)], (1 << FEATURE_BITS) // parts
+    for low in range(0, 1 << FEATURE_BITS, step):
+        part = [s[slice(*np.searchsorted(s, [low, low + step]))] for s in sets]
+        values, counts = np.unique(np.concatenate([found[0], *part]), return_counts=True)
+        found.append(values[counts > 1])
+    return np.concatenate(found)
+
+
+def train(sets: list[np.ndarray], labels: np.ndarray, rounds: int = 6, rate: float = 2.0, l1: float = 8.0, l2: float = 0.0) -> Model:
+    """Fit a model to the feature sets of labelled texts, in the order given. Features of a single text are left out."""
+    seen = shared_features(sets)
     columns = []
     for s in sets:
         at = np.minimum(np.searchsorted(seen, s), max(len(seen) - 1, 0))
@@ -86,18 +94,25 @@ def learn(docs: DataFrame, labels: DataFrame, limit: int = 12_000) -> Model:
 
     labels has `doc_id` and `toxic` (0 or 1); rows with a null in either are left out, as
     are null texts. Without labelled documents the model gives every text 0.5.
+    Texts become sets of features where they are; only these go to the one task that trains.
     """
     chosen = sample_per_class(labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", "toxic"), "toxic", limit)
     rows = docs.where("text is not null").select("doc_id", F.col("text").cast("string")).join(F.broadcast(chosen), "doc_id")
 
+    def extract(batches):
+        for batch in batches:
+            sets = [np.unique(f.astype(np.uint32)).tobytes() for f in features(batch.column(2))]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(sets, pa.binary())], names=["doc_id", "toxic", "features"])
+
     def fit(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        table = table.sort_by([("doc_id", "ascending"), ("features", "ascending")])
         order = np.random.default_rng(7).permutation(len(table))
         table = table.take(order)
-        model = train(table["text"].combine_chunks(), table["toxic"].to_numpy())
+        model = train([np.frombuffer(s.as_buffer(), np.uint32) for s in table["features"]], table["toxic"].to_numpy())
         return pa.table({"feature": np.append(model.features.astype(np.int64), -1), "weight": np.append(model.weights, model.bias)})
 
-    found = rows.groupBy().applyInArrow(fit, "feature long, weight double").toPandas().sort_values("feature")
+    sets = rows.select("doc_id", F.col("toxic").cast("int"), "text").mapInArrow(extract, "doc_id long, toxic int, features binary")
+    found = sets.groupBy().applyInArrow(fit, "feature long, weight double").toPandas().sort_values("feature")
     bias = float(found.weight[found.feature == -1].sum())
     found = found[found.feature >= 0]
     return Model(found.feature.to_numpy(np.uint64), found.weight.to_numpy(), bias)

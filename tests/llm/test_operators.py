@@ -263,3 +263,25 @@ def test_rows_with_null_or_shared_ids_are_documents_of_their_own(spark, scratch)
     first = next(t for i, t in left if i is None and t.startswith("a0 "))
     assert first in (text("a"), near)
     assert left == Counter([(None, first), (3, text("b")), (5, text("c")), (6, text("e")), (None, text("f") + "."), (7, text("h") + ". " + text("g"))])
+
+
+def test_url_templates_skip_what_all_paths_share(spark):
+    """Invented paths that fork once, below few or many common segments."""
+    def judged(depth):
+        start = "/s" * depth
+        rules = [urls.Rule(v, f"h.com{start}/{s}/{i}x") for v, s in (("block", "bad"), ("allow", "good")) for i in range(30)]
+        pages = [f"http://h.com{start}/{s}/{i}{k}" for s in ("bad", "good") for i in range(30) for k in "xy"] + [f"http://h.com{start}"]
+        table = spark.createDataFrame(list(enumerate(pages)), "page_id long, url string")
+        paths = table.select(F.lit("h.com").alias("host"), F.filter(F.split(F.substring("url", 13, 10_000), "/"), lambda s: s != "").alias("segments"), F.lit(1).alias("pages"))
+        branches = urls.path_templates(paths).agg(F.max(F.size("nodes"))).first()[0]
+        return branches, [r.verdict for r in urls.judge_urls(table, rules).orderBy("page_id").collect()]
+
+    assert judged(3) == judged(300)
+
+
+def test_features_that_several_texts_share():
+    r = np.random.default_rng(1)
+    sets = [np.unique(r.integers(0, 1 << toxicity.FEATURE_BITS, 50, np.uint32) // 1_000_000 * 1_000_000) for _ in range(40)] + [np.zeros(0, np.uint32)]
+    values, counts = np.unique(np.concatenate(sets), return_counts=True)
+    assert toxicity.shared_features(sets).tolist() == values[counts > 1].tolist() != []
+    assert toxicity.shared_features([]).tolist() == []
