@@ -6,10 +6,16 @@ order is its part of that slice. There are more orders than a similar pair has
 differences, so such a pair has whole prefixes in common under several of them.
 Documents of neighbouring sizes that share enough prefixes gather in groups, and only within
 a group are sets compared, by counting for all of them at once what every two share.
+
+Documents that have some lines in common can chain up to groups that grow faster than the
+corpus. So a group too large for one task is divided again, by keys that each cover more of a set.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+from math import comb
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,9 +25,10 @@ from railyard.llm.components import components
 from railyard.llm.steps import join_side, keyed, stored
 from railyard.llm.text import mix, shingle_sets
 
-BLOCK_ROWS, BLOCK_SHINGLES = 2048, 1 << 20
+BLOCK_ROWS, BLOCK_SHINGLES = 1024, 1 << 19
+WIDE_KEYS = 1000
 _DEPTH = 6
-_KEYED = ["key", "set_id", "part", "needed"]
+_KEYED = ["key", "set_id", "part"]
 
 
 def set_key(shingles: np.ndarray) -> np.uint64:
@@ -40,10 +47,38 @@ def size_levels(percent: int, size: int) -> tuple[int, int]:
     return level, top
 
 
+def slice_keys(shingles: np.ndarray, slices: int, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """A key for the part of a set in each slice of the shingles, and whether the set has such a part."""
+    seed = np.uint64(order * 0x9E3779B97F4A7C15 % (1 << 64))
+    codes = mix(shingles + seed)
+    place = ((codes >> np.uint64(32)) % np.uint64(slices)).astype(np.int64)
+    low = np.bincount(place, (codes & np.uint64(0xFFFFFFFF)).astype(np.float64), slices).astype(np.uint64)
+    high = np.bincount(place, (codes >> np.uint64(32)).astype(np.float64), slices).astype(np.uint64)
+    numbers = np.arange(slices, dtype=np.uint64)
+    key = mix(mix(low + (high << np.uint64(24)) + high) + numbers * np.uint64(0xD1342543DE82EF95) + seed)
+    return key, np.bincount(place, minlength=slices) > 0
+
+
+def wide_keys(shingles: np.ndarray, percent: int, at: int) -> np.ndarray:
+    """Keys of which any two similar sets that meet in level `at` have one in common, each for a wide part of a set.
+
+    The slices are dealt to regions. One region has no more than its share of the
+    differences, and three slices more than that, so three of its slices are the same in both sets.
+    """
+    level, top = size_levels(percent, len(shingles))
+    largest = top if at == level else (top + 1) * 100 // percent
+    differences = (100 - percent) * 2 * largest // (100 + percent)
+    regions = next((n for n in range(1, differences + 1) if n * comb(differences // n + 3, 3) <= WIDE_KEYS), differences + 1)
+    slices = differences // regions + 3
+    key, _ = slice_keys(shingles, regions * slices, at * 64)
+    first, second, third = key.reshape(regions, slices)[:, np.array(list(combinations(range(slices), 3))).T].transpose(1, 0, 2)
+    return mix(mix(mix(first) + second) + third).reshape(-1)
+
+
 def prefix_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """The keys under which a set meets every set similar to it, as rows (key, part, needed).
+    """The keys under which a set meets every set similar to it, as rows (key, part).
 
-    Two similar sets have at least `needed` keys of one part in common.
+    Two similar sets have a number of keys of one part in common, at least that in the part's lower 32 bits.
 
     A set takes part in its own level and the next one, with slices for the largest
     sets there. An empty prefix says little, so it gives no key; a set with too many of
@@ -57,19 +92,12 @@ def prefix_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
         spare = 1 + differences // 16
         slices = differences + spare
         for depth in range(_DEPTH + 1):
-            seed = np.uint64((at * 64 + depth + 1) * 0x9E3779B97F4A7C15 % (1 << 64))
-            codes = mix(shingles + seed)
-            order = ((codes >> np.uint64(32)) % np.uint64(slices)).astype(np.int64)
-            low = np.bincount(order, (codes & np.uint64(0xFFFFFFFF)).astype(np.float64), slices).astype(np.uint64)
-            high = np.bincount(order, (codes >> np.uint64(32)).astype(np.float64), slices).astype(np.uint64)
-            filled = np.bincount(order, minlength=slices) > 0
-            numbers = np.arange(slices, dtype=np.uint64)
-            key = mix(mix(low + (high << np.uint64(24)) + high) + numbers * np.uint64(0xD1342543DE82EF95) + seed)
+            key, filled = slice_keys(shingles, slices, at * 64 + depth + 1)
             last = depth == _DEPTH
             key = key if last else key[filled]
             empty = slices - int(filled.sum())
             needed = 1 if last else max(1, spare - empty)
-            keys.append(np.stack([key, np.full(len(key), at * 8 + depth, np.uint64), np.full(len(key), needed, np.uint64)]))
+            keys.append(np.stack([key, np.full(len(key), at * 8 + depth << 32 | needed, np.uint64)]))
             if empty < spare:
                 break
     return np.concatenate(keys, axis=1)
@@ -111,9 +139,18 @@ def _prefixes(words: int, percent: int):
     return run
 
 
+def _wide_parts(words: int, percent: int):
+    def run(batches):
+        for batch in batches:
+            for s, node, at in zip(shingle_sets(batch.column(0), words), batch.column(1).to_numpy(), batch.column(2).to_pylist()):
+                keys = wide_keys(s, percent, at)
+                yield _rows([keys, np.full(len(keys), node)], ["key", "node"])
+    return run
+
+
 def _met(batches):
     """The rows whose key belongs to several sets, each once; rows arrive in order of key and set."""
-    rest = np.zeros((4, 0), np.int64)
+    rest = np.zeros((3, 0), np.int64)
 
     def several(rows):
         rows = rows[:, np.append(True, (rows[:2, 1:] != rows[:2, :-1]).any(axis=0))[:rows.shape[1]]]
@@ -179,7 +216,8 @@ def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
         has = np.zeros((size, 1024), np.float32)
         for k, c in enumerate(many[i:i + 1024]):
             has[row[first[c]:first[c] + counts[c]], k] = 1
-        common += has @ has.T
+        for k in range(0, size, 256):
+            common[k:k + 256] += has[k:k + 256] @ has.T
     return common
 
 
@@ -198,7 +236,7 @@ def _compare(words: int, percent: int):
         linked &= top[:, None] | top[None, :]
         if (side != side[0]).any():
             linked &= side[:, None] != side[None, :]
-        links = linked @ copies.astype(np.float64)
+        links = np.concatenate([linked[i:i + 256] @ copies.astype(np.float64) for i in range(0, len(ids), 256)])
         first = np.full(len(ids), -1)
         for i in range(len(ids)):
             if first[i] < 0:
@@ -234,17 +272,25 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, row_ke
     prefixes = docs.select("text").mapInArrow(_prefixes(words, percent), schema)
     met = stored(prefixes.repartition("key").sortWithinPartitions("key", "set_id").mapInArrow(_met, schema), "shared-prefixes")
     # A set that shares too few prefixes, whoever with, is similar to none.
-    enough = met.groupBy("set_id", "part").agg(F.count("*").alias("n"), F.max("needed").alias("needed")).where("n >= needed")
+    enough = met.groupBy("set_id", "part").agg(F.count("*").alias("n")).where(F.col("n") >= F.col("part").bitwiseAND(0xFFFFFFFF))
     # A set stands once in its own level and once in the next, so that chains of groups end there.
-    node = F.xxhash64("set_id", F.shiftright("part", 3)).alias("node")
+    node = F.xxhash64("set_id", F.shiftright("part", 35)).alias("node")
     near = (met.join(enough.select("set_id", "part"), ["set_id", "part"]).select("key", node)
             .repartition("key").sortWithinPartitions("key", "node").mapInArrow(_neighbours, "a long, b long"))
-    groups = components(near)
+    groups = stored(components(near), "groups")
 
-    members = (distinct.withColumn("in", F.explode(F.array("level", F.col("level") + 1)))
-               .withColumn("top", F.col("in") == F.col("level")).withColumn("node", F.xxhash64("set_id", "in"))
-               .join(groups, "node"))
+    nodes = (distinct.withColumn("in", F.explode(F.array("level", F.col("level") + 1)))
+             .withColumn("top", F.col("in") == F.col("level")).withColumn("node", F.xxhash64("set_id", "in")))
     blocks = F.greatest(F.ceil(F.count("*") / BLOCK_ROWS), F.ceil(F.sum("n") / BLOCK_SHINGLES)).cast("int")
+    members = nodes.join(groups, "node")
+    large = members.groupBy("component").agg(blocks.alias("blocks")).where("blocks > 1").select("component")
+    large = stored(members.join(large, "component").select("component", "row_key", "node", "in"), "large-groups")
+    if not large.isEmpty():
+        parts = (docs.join(join_side(large), "row_key").select("text", "node", "in")
+                 .mapInArrow(_wide_parts(words, percent), "key long, node long"))
+        divided = components(parts.repartition("key").sortWithinPartitions("key", "node").mapInArrow(_neighbours, "a long, b long"))
+        groups = stored(groups.join(large.select("component").distinct(), "component", "left_anti").select("node", "component").union(divided), "groups")
+    members = nodes.join(groups, "node")
     sizes = members.groupBy("component").agg(blocks.alias("blocks"), F.max("top").alias("_needed")).where("_needed").drop("_needed")
     own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
     # Every two blocks of a large group meet once; a group of one block is compared once.

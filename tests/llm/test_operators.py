@@ -128,6 +128,35 @@ def test_similar_documents(spark, docs, nothing, texts, size, percent):
     assert similarity.similar_documents(nothing, size, percent).count() == 0
 
 
+def test_similar_sets_share_a_wide_key():
+    r = np.random.default_rng(1)
+    for common, own in ((4, 0), (8, 1), (80, 10), (799, 100), (8, 2), (80, 0), (4000, 500)):
+        pool = r.integers(0, 1 << 63, common + 2 * own + 1).astype(np.uint64)
+        a, b = pool[:common + own], np.append(pool[:common], pool[common + own:common + 2 * own + (own == 0)])
+        levels = [similarity.size_levels(80, len(s))[0] for s in (a, b)]
+        keys = [similarity.wide_keys(s, 80, max(levels)) for s in (a, b)]
+        assert len(np.intersect1d(*keys)) or 100 * common < 80 * (common + 2 * own + (own == 0))
+
+
+def test_documents_with_common_lines_are_compared_in_small_groups(spark, monkeypatch):
+    """Texts made up for the test: a third of their words are lines that many of them have, and each has a near copy."""
+    r = random.Random(5)
+    lines = [" ".join(f"w{r.randrange(10 ** 6)}" for _ in range(12)) for _ in range(8)]
+    texts = [" ".join([*r.sample(lines, 6), *(f"w{r.randrange(10 ** 6)}" for _ in range(40))]) for _ in range(300)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts + [f"{t} end" for t in texts])], "doc_id long, text string")
+    compared, stored = {}, similarity.stored
+
+    def counted(rows, name):
+        compared[name] = stored(rows, name)
+        return compared[name]
+
+    monkeypatch.setattr(similarity, "stored", counted)
+    monkeypatch.setattr(similarity, "BLOCK_ROWS", 16)
+    found = similarity.similar_documents(docs, 5, 80).select("doc_id", "component_id", "links").collect()
+    assert sorted(map(tuple, found)) == [(i, i % 300, 1) for i in range(600)]
+    assert compared["candidates"].count() < 3 * 600
+
+
 def test_components_in_rounds_and_in_one_task(spark):
     r = random.Random(2)
     edges = spark.createDataFrame([(r.randrange(300), r.randrange(300)) for _ in range(200)] + [(7, None)], "a long, b long")
