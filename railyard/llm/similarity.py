@@ -18,7 +18,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railyard.llm.components import components
@@ -179,20 +179,33 @@ def _met(batches):
 
 
 def _neighbours(batches):
-    """Link the sets of each key to the first of them; keys arrive in order."""
+    """Link the names of each key to the first of them; keys arrive in order."""
     key, leader = None, 0
     for batch in batches:
-        keys, sets = (c.to_numpy() for c in batch.columns)
+        keys, names = (c.to_numpy() for c in batch.columns)
         if not len(keys):
             continue
         new = np.append(keys[0] != key, keys[1:] != keys[:-1])
-        leaders = np.append([leader], sets[new])[np.cumsum(new)]
+        leaders = np.append([leader], names[new])[np.cumsum(new)]
         key, leader = keys[-1], leaders[-1]
-        links = np.unique(np.stack([leaders, sets], 1)[leaders != sets], axis=0)
+        links = np.unique(np.stack([leaders, names], 1)[leaders != names], axis=0)
         if len(links):
             yield _rows(links.T, ["a", "b"])
 
 
+def _gathered(keys: DataFrame, named: DataFrame) -> DataFrame:
+    """The `component` of each `node` in named: nodes with a key in common hang together.
+
+    A node's `name` is one of its own shared keys, chosen so that most near copies have the same,
+    and only different names under one `key` need a link. keys has a row for each key of a node,
+    with the node's name.
+    """
+    links = (keys.select("key", "name").repartition("key").sortWithinPartitions("key", "name")
+             .mapInArrow(_neighbours, "a long, b long"))
+    joined = components(links).withColumnRenamed("node", "name")
+    return named.join(joined, "name", "left").select("node", F.coalesce("component", "name").alias("component"))
+
+
 def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
     """How many shingles every two sets share.
 
@@ -272,12 +285,13 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, row_ke
     prefixes = docs.select("text").mapInArrow(_prefixes(words, percent), schema)
     met = stored(prefixes.repartition("key").sortWithinPartitions("key", "set_id").mapInArrow(_met, schema), "shared-prefixes")
     # A set that shares too few prefixes, whoever with, is similar to none.
-    enough = met.groupBy("set_id", "part").agg(F.count("*").alias("n")).where(F.col("n") >= F.col("part").bitwiseAND(0xFFFFFFFF))
+    enough = (met.groupBy("set_id", "part").agg(F.count("*").alias("n"), F.min("key").alias("name"))
+              .where(F.col("n") >= F.col("part").bitwiseAND(0xFFFFFFFF)))
     # A set stands once in its own level and once in the next, so that chains of groups end there.
     node = F.xxhash64("set_id", F.shiftright("part", 35)).alias("node")
-    near = (met.join(enough.select("set_id", "part"), ["set_id", "part"]).select("key", node)
-            .repartition("key").sortWithinPartitions("key", "node").mapInArrow(_neighbours, "a long, b long"))
-    groups = stored(components(near), "groups")
+    enough = stored(enough.select("set_id", "part", node, "name")
+                    .withColumn("name", F.min("name").over(Window.partitionBy("node"))), "set-names")
+    groups = stored(_gathered(met.join(enough, ["set_id", "part"]), enough.select("node", "name").distinct()), "groups")
 
     nodes = (distinct.withColumn("in", F.explode(F.array("level", F.col("level") + 1)))
              .withColumn("top", F.col("in") == F.col("level")).withColumn("node", F.xxhash64("set_id", "in")))
@@ -286,12 +300,16 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, row_ke
     large = members.groupBy("component").agg(blocks.alias("blocks")).where("blocks > 1").select("component")
     large = stored(members.join(large, "component").select("component", "row_key", "node", "in"), "large-groups")
     if not large.isEmpty():
-        parts = (docs.join(join_side(large), "row_key").select("text", "node", "in")
-                 .mapInArrow(_wide_parts(words, percent), "key long, node long"))
-        divided = components(parts.repartition("key").sortWithinPartitions("key", "node").mapInArrow(_neighbours, "a long, b long"))
+        parts = docs.join(join_side(large), "row_key").select("text", "node", "in").mapInArrow(_wide_parts(words, percent), "key long, node long")
+        parts = parts.withColumn("sets", F.count("*").over(Window.partitionBy("key"))).where("sets > 1")
+        # Near copies most often agree in the key that most sets have.
+        name = F.max_by("key", F.struct("sets", "key")).over(Window.partitionBy("node"))
+        parts = stored(parts.select("key", "node", name.alias("name")), "shared-parts")
+        divided = _gathered(parts, parts.select("node", "name").distinct())
         groups = stored(groups.join(large.select("component").distinct(), "component", "left_anti").select("node", "component").union(divided), "groups")
     members = nodes.join(groups, "node")
-    sizes = members.groupBy("component").agg(blocks.alias("blocks"), F.max("top").alias("_needed")).where("_needed").drop("_needed")
+    sizes = (members.groupBy("component").agg(blocks.alias("blocks"), F.max("top").alias("_needed"), F.count("*").alias("_n"))
+             .where("_needed and _n > 1").select("component", "blocks"))
     own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
     # Every two blocks of a large group meet once; a group of one block is compared once.
     members = stored(members.join(sizes, "component").withColumn("side", own)

@@ -157,6 +157,24 @@ def test_documents_with_common_lines_are_compared_in_small_groups(spark, monkeyp
     assert compared["candidates"].count() < 3 * 600
 
 
+def test_a_large_group_of_near_copies_needs_few_links(spark, monkeypatch):
+    """Copies made up for the test, each with another word changed: they share hundreds of keys, but one link each would do."""
+    words = [f"w{i}" for i in range(600)]
+    texts = [" ".join(words[:i] + ["changed"] + words[i + 1:]) for i in range(0, 600, 2)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    given, solve = [], similarity.components
+
+    def counted(edges):
+        given.append(edges.count())
+        return solve(edges)
+
+    monkeypatch.setattr(similarity, "components", counted)
+    monkeypatch.setattr(similarity, "BLOCK_ROWS", 64)
+    found = similarity.similar_documents(docs, 5, 80).select("doc_id", "component_id", "links").collect()
+    assert sorted(map(tuple, found)) == [(i, 0, 299) for i in range(300)]
+    assert len(given) == 3 and max(given[:2]) < 2 * 300, given
+
+
 def test_components_in_rounds_and_in_one_task(spark):
     r = random.Random(2)
     edges = spark.createDataFrame([(r.randrange(300), r.randrange(300)) for _ in range(200)] + [(7, None)], "a long, b long")
