@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -84,9 +85,17 @@ def train(sets: list[np.ndarray], labels: np.ndarray, rounds: int = 6, rate: flo
             gradient = 1 / (1 + np.exp(-np.clip(w.sum(), -30, 30))) - label
             z[at] += gradient - (np.sqrt(n[at] + gradient ** 2) - np.sqrt(n[at])) / rate * w
             n[at] += gradient ** 2
-    w = weights(np.arange(len(z)))
-    used = np.flatnonzero(w[:-1])
-    return Model(seen[used].astype(np.uint64), w[used], float(w[-1]))
+    used = np.flatnonzero(np.abs(z[:-1]) > l1)
+    return Model(seen[used].astype(np.uint64), weights(used), float(weights(np.array([len(seen)]))[0]))
+
+
+def _fit(table: pa.Table) -> pa.Table:
+    """Train on the rows of table in a fixed random order; the sets are not copied for it."""
+    order = pc.sort_indices(table, [("doc_id", "ascending"), ("features", "ascending")]).to_numpy()
+    order = order[np.random.default_rng(7).permutation(len(table))]
+    sets = [np.frombuffer(s.as_buffer(), np.uint32) for s in table["features"]]
+    model = train([sets[i] for i in order], table["toxic"].to_numpy()[order])
+    return pa.table({"feature": np.append(model.features.astype(np.int64), -1), "weight": np.append(model.weights, model.bias)})
 
 
 def learn(docs: DataFrame, labels: DataFrame, limit: int = 12_000) -> Model:
@@ -104,15 +113,8 @@ def learn(docs: DataFrame, labels: DataFrame, limit: int = 12_000) -> Model:
             sets = [np.unique(f.astype(np.uint32)).tobytes() for f in features(batch.column(2))]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(sets, pa.binary())], names=["doc_id", "toxic", "features"])
 
-    def fit(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("doc_id", "ascending"), ("features", "ascending")])
-        order = np.random.default_rng(7).permutation(len(table))
-        table = table.take(order)
-        model = train([np.frombuffer(s.as_buffer(), np.uint32) for s in table["features"]], table["toxic"].to_numpy())
-        return pa.table({"feature": np.append(model.features.astype(np.int64), -1), "weight": np.append(model.weights, model.bias)})
-
     sets = rows.select("doc_id", F.col("toxic").cast("int"), "text").mapInArrow(extract, "doc_id long, toxic int, features binary")
-    found = sets.groupBy().applyInArrow(fit, "feature long, weight double").toPandas().sort_values("feature")
+    found = sets.groupBy().applyInArrow(_fit, "feature long, weight double").toPandas().sort_values("feature")
     bias = float(found.weight[found.feature == -1].sum())
     found = found[found.feature >= 0]
     return Model(found.feature.to_numpy(np.uint64), found.weight.to_numpy(), bias)

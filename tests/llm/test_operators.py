@@ -215,6 +215,21 @@ def test_fingerprints_of_edited_texts(docs, nothing, texts):
     assert fingerprints.half_edited(nothing).count() == 0
 
 
+def test_training_does_not_copy_the_feature_sets(monkeypatch):
+    sets = [np.arange(i, i + 50_000, dtype=np.uint32).tobytes() for i in range(40)]
+    table = pa.table({"doc_id": range(40), "toxic": [0, 1] * 20, "features": pa.array(sets, pa.binary())})
+    held, train = [], toxicity.train
+
+    def watched(*given):
+        held.append(pa.total_allocated_bytes())
+        return train(*given, rounds=1)
+
+    monkeypatch.setattr(toxicity, "train", watched)
+    before = pa.total_allocated_bytes()
+    toxicity._fit(table)
+    assert held[0] - before < table.nbytes / 10
+
+
 def test_toxicity_and_language_on_held_out_documents(spark, medium, nothing):
     docs, labels = (spark.read.parquet(f"{medium}/{t}.parquet") for t in ("documents", "labels"))
     test = held_out(F.col("doc_id"))
