@@ -20,6 +20,14 @@ from railyard.llm.steps import stored
 LONG_WORD = 1000
 
 
+def _joined(left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join tables that grow with the vocabulary, without sending one to every executor.
+
+    A word gives many rows, so a small file of words says little about the size of what is made from it.
+    """
+    return left.join(right.hint("merge"), on, how)
+
+
 def _ending(rest: Column) -> Column:
     """One of 63 bits, chosen by the end of a word."""
     return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.xxhash64(rest), F.lit(63)).cast("int"))
@@ -50,7 +58,7 @@ def _edited(states: DataFrame, edges: DataFrame) -> DataFrame:
     steps = F.array(F.when(other & (F.col("rest") != "") & leads(tail), to(child, tail)),
                     F.when(other & leads(F.col("rest")), to(child, F.col("rest"))),
                     F.when((F.col("branch") == F.substring(tail, 1, 1)) & leads(_after(tail, 1)), to(child, _after(tail, 1))))
-    walked = (states.join(branches, ["backward", "node"])
+    walked = (_joined(states, branches, ["backward", "node"])
               .select(F.concat("node", "rest").alias("word"), "backward", F.explode(F.filter(steps, lambda s: s.isNotNull())).alias("to"))
               .select("word", "backward", "to.*"))
     # The last letter is deleted.
@@ -64,7 +72,7 @@ def _long_neighbours(words: DataFrame) -> DataFrame:
     keys = F.array(F.xxhash64(F.substring("word", 1, half), F.lit(1)), F.xxhash64(F.substring("word", -half, half), F.lit(2)))
     parts = long.select("word", F.char_length("word").alias("length"), F.explode(keys).alias("part"))
     others = parts.select(F.col("word").alias("near"), F.explode(F.array(*[F.col("length") + i for i in (-1, 0, 1)])).alias("length"), "part")
-    return (parts.join(others, ["part", "length"]).where("word <> near").where(F.levenshtein("word", "near", 1) == 1)
+    return (_joined(parts, others, ["part", "length"]).where("word <> near").where(F.levenshtein("word", "near", 1) == 1)
             .select("word", "near"))
 
 
@@ -85,8 +93,8 @@ def near_words(words: DataFrame) -> DataFrame:
         if frontier.isEmpty():
             break
         # One way is left to go, so each level takes more letters than the last.
-        frontier = (frontier.select("word", "backward", F.concat("node", F.substring("rest", 1, letters)).alias("node"), _after("rest", letters).alias("rest"))
-                    .join(nodes, ["backward", "node"], "left_semi").select("word", "backward", "node", "rest"))
+        further = frontier.select("word", "backward", F.concat("node", F.substring("rest", 1, letters)).alias("node"), _after("rest", letters).alias("rest"))
+        frontier = _joined(further, nodes, ["backward", "node"], "left_semi").select("word", "backward", "node", "rest")
         letters *= 4
     found = reduce(DataFrame.union, arrived).select(F.when(F.col("backward"), F.reverse("word")).otherwise(F.col("word")).alias("word"), "near")
     return found.where("word <> near").union(_long_neighbours(words)).distinct()
@@ -97,9 +105,9 @@ def _roots(forms: DataFrame) -> DataFrame:
     roots = stored(forms.select("word", F.col("form").alias("root")), "word-roots")
     while True:
         ahead = roots.select(F.col("word").alias("root"), F.col("root").alias("further"))
-        if roots.join(ahead, "root", "left_semi").isEmpty():
+        if _joined(roots, ahead, "root", "left_semi").isEmpty():
             return roots
-        roots = stored(roots.join(ahead, "root", "left").select("word", F.coalesce("further", "root").alias("root")), "word-roots")
+        roots = stored(_joined(roots, ahead, "root", "left").select("word", F.coalesce("further", "root").alias("root")), "word-roots")
 
 
 def spelling_variants(occurrences: DataFrame, min_length: int = 5, min_count: int = 3, factor: int = 2) -> DataFrame:
@@ -116,14 +124,14 @@ def spelling_variants(occurrences: DataFrame, min_length: int = 5, min_count: in
     words = (occurrences.where(F.char_length("word") >= min_length).groupBy("word").agg(F.count("*").alias("n"))
              .where(F.col("n") >= min_count))
     words = stored(words, "words")
-    counted = near_words(words.select("word")).join(words.select(F.col("word").alias("near"), F.col("n").alias("near_n")), "near")
+    counted = _joined(near_words(words.select("word")), words.select(F.col("word").alias("near"), F.col("n").alias("near_n")), "near")
     best = F.min_by(F.struct("near", "near_n"), F.struct(-F.col("near_n"), "near"))
     nearest = counted.groupBy("word").agg(F.count("*").alias("n_near"), best.alias("best"))
     usual = F.col("best.near_n") >= factor * F.col("n")
-    formed = stored(words.join(nearest, "word", "left").select(
+    formed = stored(_joined(words, nearest, "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
         F.when(usual, F.col("best.near")).alias("form"), F.when(usual, F.col("best.near_n")).alias("form_n")), "word-forms")
-    return (formed.join(_roots(formed.where("form is not null")), "word", "left")
+    return (_joined(formed, _roots(formed.where("form is not null")), "word", "left")
             .select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n"))
 
 

@@ -38,3 +38,17 @@ def test_variants_equal_a_plain_search(spark):
 def test_words_in_texts(spark):
     docs = spark.createDataFrame([(1, "Ünder ÀB-cd, it's"), (None, "Été"), (2, None), (3, "")], "doc_id long, text string")
     assert [tuple(x) for x in spelling.words_in(docs).collect()] == [(1, w) for w in ("Ünder", "Àb", "cd", "it", "s")] + [(None, "Été")]
+
+
+def test_no_table_of_words_is_sent_to_every_executor(spark, monkeypatch, capsys):
+    store = spelling.stored
+
+    def shown(rows, name):
+        rows.explain()
+        return store(rows, name)
+
+    monkeypatch.setattr(spelling, "stored", shown)
+    words = spark.createDataFrame([(w,) for w in ["abcdef"] * 8 + ["abcdeg"] * 3 + ["bcdefg"] * 3], "word string")
+    spelling.spelling_variants(words).explain()
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
