@@ -46,7 +46,9 @@ def edit_resistance(spark: SparkSession, tables: str) -> DataFrame:
 
 def near_copies(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents whose three-word shingles agree to nine tenths."""
-    return similarity.similar_documents(_documents(spark, tables), words=3, percent=90)
+    # A row is known by its place in the files, so the texts need not be stored again with a key.
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("row_key")
+    return similarity.similar_documents(_documents(spark, tables).select("doc_id", "text", place), words=3, percent=90, row_key="row_key")
 
 
 def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:

@@ -273,7 +273,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80, row_ke
     Documents without words, null texts included, are linked with nothing. Rows with a
     null doc_id take part, and get the smallest doc_id of their group or null. Repeated
     rows are documents of their own. Texts are found again by a number of each row's own,
-    the stored column that `row_key` names, or else one made here. Other columns are ignored. An empty table
+    the column that `row_key` names, the same at every reading, or else one stored here. Other columns are ignored. An empty table
     gives no rows.
     """
     docs = keyed(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *([F.col(row_key).alias("row_key")] if row_key else [])))

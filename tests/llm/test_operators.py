@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from railyard.llm import archives, contamination, fingerprints, language, packing, repeats, similarity, token_tables, toxicity, urls
+from railyard.llm import archives, contamination, fingerprints, jobs, language, packing, repeats, similarity, steps, token_tables, toxicity, urls
 from railyard.llm.components import components
 from railyard.executors import share_library
 from railyard.llm.learning import held_out
@@ -347,3 +347,15 @@ def test_features_that_several_texts_share():
     values, counts = np.unique(np.concatenate(sets), return_counts=True)
     assert toxicity.shared_features(sets).tolist() == values[counts > 1].tolist() != []
     assert toxicity.shared_features([]).tolist() == []
+
+
+def test_near_copies_are_found_without_storing_the_texts_again(spark, tmp_path, monkeypatch):
+    text = " ".join(f"word{i}" for i in range(200))
+    rows = [(4, text), (2, text + " more"), (4, text), (7, "another text of its own"), (None, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    columns = []
+    for module in (similarity, steps):
+        monkeypatch.setattr(module, "stored", lambda rows, name, store=module.stored: columns.append(rows.columns) or store(rows, name))
+    found = jobs.near_copies(spark, str(tmp_path)).select("doc_id", "component_id", "links").collect()
+    assert sorted(map(tuple, found), key=str) == sorted([(4, 2, 2), (2, 2, 2), (4, 2, 2), (7, 7, 0), (None, None, 0)], key=str)
+    assert columns and not any("text" in names for names in columns)
