@@ -2,9 +2,11 @@
 
 from pyspark.sql import functions as F
 
+from railyard.contracts import ORDER, ORDER_SCHEMA_ID
 from railyard.operators import analytics as A
+from railyard.operators.messages import POSITION
 from railyard.streaming import rankings as R
-from railyard.streaming.runner import run_to_end
+from railyard.streaming.runner import decoded_batch, run_to_end
 
 
 def test_streamed_rankings_equal_batch_rankings(spark, medium, scratch):
@@ -33,3 +35,14 @@ def test_copies_in_later_batches_are_written_once(spark, small, scratch):
     run_to_end(q)
     expected = SP.decode_product_messages(messages).where("decoded").count()
     assert SP.product_lines(spark, f"{scratch}/out").count() == expected
+
+
+def test_messages_are_stored_between_the_state_and_decoding(spark, small, scratch):
+    messages = spark.read.parquet(f"{small}/order_messages.parquet").select(*POSITION, "value")
+    after_state = messages.mapInArrow(lambda batches: batches, messages.schema)
+    with decoded_batch(after_state, ORDER, ORDER_SCHEMA_ID, f"{scratch}/rejects", "0") as records:
+        plan = records._jdf.queryExecution().executedPlan().toString()
+        assert records.count() > 0
+    # Read from the decoding down: the stored messages come before the step that made them.
+    below = plan[plan.index("ArrowEvalPython"):]
+    assert below.index("InMemoryTableScan") < below.index("MapInArrow")
