@@ -21,7 +21,7 @@ from railyard.operators.trips import (RAW_COLUMNS, RAW_RENAMES, conform, enrich_
 from railyard.session import work_dir
 from railyard.sinks import loads
 from railyard.sinks.files import is_committed, materialize, read_batches, write_batch
-from railyard.sinks.topics import delivery_report, publish, read_topic
+from railyard.sinks.topics import PLACE, delivery_report, publish, read_topic
 from railyard.sources.files import csv_rows, file_versions, table_scan, with_source_position
 from railyard.streaming import rankings as R
 from railyard.streaming import trips as S
@@ -151,7 +151,7 @@ def _publish(raw: DataFrame, topic_dir: str, batch_name: str, schema_id: int, pa
              contract: Contract = SHIPMENT) -> DataFrame:
     kept = [c for c in ("source_file", "source_split", "headers") if c in raw.columns]
     good = conform(raw, kept, contract)
-    messages = encode_messages(good, contract, schema_id, F.col("vehicle_no"), partitions, keep_fields=False)
+    messages = encode_messages(good, contract, schema_id, F.col("vehicle_no"), partitions, keep_fields=False, place=PLACE)
     return publish(messages, topic_dir, TRIP_TOPIC, batch_name)
 
 

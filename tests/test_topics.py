@@ -2,8 +2,12 @@
 
 from pyspark.sql import functions as F
 
-from railyard.contracts import ORDER, ORDER_SCHEMA_ID, PRODUCT, PRODUCT_SCHEMA_ID
+from railyard.contracts import ORDER, ORDER_SCHEMA_ID, PRODUCT, PRODUCT_SCHEMA_ID, SHIPMENT
+from railyard.operators.messages import encode_messages
+from railyard.operators.numbering import number_in_split
+from railyard.operators.trips import conform
 from railyard.plans.topics import delivery_audit
+from railyard.plans.trips import raw_trip_rows
 from railyard.sinks.topics import delivery_report, publish, read_topic
 from tests.avro_model import decode
 
@@ -42,3 +46,13 @@ def test_delivery_audit_equals_a_plain_count(spark, small):
             expected[place] = (len(values), min(values), max(values), sum(1 for v in values.values() if not v), len(rows) - len(values), broken)
     assert {(r.topic, r.partition): tuple(r)[2:] for r in delivery_audit(spark, small).collect()} == expected
     assert all(any(v[i] for v in expected.values()) for i in (3, 4, 5))
+
+
+def test_messages_of_file_rows_are_encoded_and_numbered_by_one_worker(spark, small):
+    rows = conform(raw_trip_rows(spark, small), ["source_file", "source_split", "source_row"])
+    once = encode_messages(rows, SHIPMENT, 1, F.col("vehicle_no"), 4, keep_fields=False, place="place")
+    assert once._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    apart = number_in_split(encode_messages(rows, SHIPMENT, 1, F.col("vehicle_no"), 4, keep_fields=False), "partition", "place")
+    columns = ["source_row", "key", "partition", "value", "place"]
+    assert once.select(columns).orderBy("source_row").collect() == apart.select(columns).orderBy("source_row").collect()
+    assert once.groupBy("partition").agg((F.max("place") + 1 == F.count("*")).alias("whole")).where("not whole").count() == 0
